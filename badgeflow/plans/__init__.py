@@ -11,6 +11,7 @@ from importlib import resources
 
 _SQL_PACKAGES = [
     "badgeflow.plans.summary",
+    "badgeflow.plans.report",
 ]
 
 
