@@ -44,6 +44,17 @@ def local_time(epoch_seconds: ColumnOrName, tz: str = DEFAULT_TZ) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall)
 
 
+def local_wall_seconds(epoch_seconds: ColumnOrName, tz: str = DEFAULT_TZ) -> Column:
+    """Seconds since local 1970-01-01 00:00 of the wall-clock time in ``tz`` (``LONG``)."""
+    lt = local_time(epoch_seconds, tz)
+    return F.unix_date(lt.cast("date")).cast("long") * 86400 + second_of_day(lt)
+
+
+def ntz_from_wall_seconds(wall_seconds: ColumnOrName) -> Column:
+    """A ``TIMESTAMP_NTZ`` from seconds since 1970-01-01 00:00 wall-clock time."""
+    return F.timestamp_add("SECOND", _col(wall_seconds), _EPOCH_NTZ)
+
+
 def local_day(epoch_seconds: ColumnOrName, tz: str = DEFAULT_TZ) -> Column:
     """Local calendar day (``DATE``) of an epoch-seconds column."""
     return local_time(epoch_seconds, tz).cast("date")

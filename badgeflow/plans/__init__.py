@@ -12,6 +12,7 @@ from importlib import resources
 _SQL_PACKAGES = [
     "badgeflow.plans.summary",
     "badgeflow.plans.report",
+    "badgeflow.plans.intervals",
 ]
 
 
