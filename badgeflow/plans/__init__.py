@@ -13,6 +13,8 @@ _SQL_PACKAGES = [
     "badgeflow.plans.summary",
     "badgeflow.plans.report",
     "badgeflow.plans.intervals",
+    "badgeflow.plans.quality",
+    "badgeflow.plans.trends",
 ]
 
 
