@@ -29,7 +29,9 @@ ColumnOrName = Column | str
 # Offices keep India Standard Time unless a job says otherwise.
 DEFAULT_TZ = "Asia/Kolkata"
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _col(c: ColumnOrName) -> Column:
@@ -38,7 +40,7 @@ def _col(c: ColumnOrName) -> Column:
 
 def local_time(epoch_seconds: ColumnOrName, tz: str = DEFAULT_TZ) -> Column:
     """Local wall-clock time (``TIMESTAMP_NTZ``) in ``tz`` of an epoch-seconds column."""
-    utc_wall = F.timestamp_add("SECOND", _col(epoch_seconds), _EPOCH_NTZ)
+    utc_wall = F.timestamp_add("SECOND", _col(epoch_seconds), _epoch_ntz())
     if tz.upper() in ("UTC", "Z", "GMT", "+00:00"):
         return utc_wall
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall)
@@ -52,7 +54,7 @@ def local_wall_seconds(epoch_seconds: ColumnOrName, tz: str = DEFAULT_TZ) -> Col
 
 def ntz_from_wall_seconds(wall_seconds: ColumnOrName) -> Column:
     """A ``TIMESTAMP_NTZ`` from seconds since 1970-01-01 00:00 wall-clock time."""
-    return F.timestamp_add("SECOND", _col(wall_seconds), _EPOCH_NTZ)
+    return F.timestamp_add("SECOND", _col(wall_seconds), _epoch_ntz())
 
 
 def local_day(epoch_seconds: ColumnOrName, tz: str = DEFAULT_TZ) -> Column:
