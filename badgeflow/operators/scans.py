@@ -121,3 +121,34 @@ def merge_blocks(
         .join(carry_new, [*keys, "_b"], "inner")
         .select(*keys, start, (F.col("_cnew") + F.col("_run")).cast("long").alias("block"))
     )
+
+
+def nearest_following(
+    df: DataFrame,
+    keys: list[str],
+    pos: str,
+    marker: str,
+    out: str,
+    width: int = 1024,
+) -> DataFrame:
+    """Add ``out``: the least ``pos`` strictly after each row's among rows of the
+    same keys where boolean column ``marker`` is true (null if none).
+
+    Positions must be unique within the keys (e.g. line numbers of a file). The
+    search is a suffix minimum over fixed-width buckets plus a window inside
+    the row's own bucket, so a very long file is still split across tasks.
+    """
+    b = _bucket(pos, width)
+    tagged = df.withColumn("_b", b).withColumn("_m", F.when(F.col(marker), F.col(pos)))
+    per_bucket = tagged.groupBy(*keys, "_b").agg(F.min("_m").alias("_bmin"))
+    later = (
+        Window.partitionBy(*keys).orderBy(F.col("_b").desc()) if keys else Window.orderBy(F.col("_b").desc())
+    ).rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_bucket.select(*keys, "_b", F.min("_bmin").over(later).alias("_after_bucket"))
+    inside = Window.partitionBy(*keys, "_b").orderBy(F.col(pos).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        tagged.withColumn("_in_bucket", F.min("_m").over(inside))
+        .join(carry, [*keys, "_b"], "inner")
+        .withColumn(out, F.coalesce(F.col("_in_bucket"), F.col("_after_bucket")))
+        .drop("_b", "_m", "_in_bucket", "_after_bucket")
+    )

@@ -15,6 +15,7 @@ _SQL_PACKAGES = [
     "badgeflow.plans.intervals",
     "badgeflow.plans.quality",
     "badgeflow.plans.trends",
+    "badgeflow.plans.landing",
 ]
 
 
