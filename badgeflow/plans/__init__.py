@@ -16,6 +16,7 @@ _SQL_PACKAGES = [
     "badgeflow.plans.quality",
     "badgeflow.plans.trends",
     "badgeflow.plans.landing",
+    "badgeflow.plans.maintenance",
 ]
 
 
