@@ -17,6 +17,7 @@ _SQL_PACKAGES = [
     "badgeflow.plans.trends",
     "badgeflow.plans.landing",
     "badgeflow.plans.maintenance",
+    "badgeflow.streaming",
 ]
 
 
