@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from badgeflow.functions.calendar import DEFAULT_TZ
-from badgeflow.operators import rollups, trends
+from badgeflow.operators import patterns, rollups, trends
 from badgeflow.sources.tables import read_table
 
 
@@ -75,3 +76,16 @@ def approx_arrival_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def daily_time_trend(spark: SparkSession, root: str) -> DataFrame:
     """Per-employee least-squares trend of daily time."""
     return trends.daily_time_trend(_days(spark, root))
+
+
+def arrival_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Employees clustered by arrival time, daily hours and night and weekend work."""
+    return patterns.arrival_clusters(_days(spark, root))
+
+
+def absence_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast absent weekdays in the month after the last login day in the data."""
+    days = _days(spark, root)
+    last_day = days.agg(F.max("day").alias("d")).first()["d"]
+    start, end = patterns.next_month_window(last_day)
+    return patterns.absence_forecast(days, read_table(spark, root, "employees"), start, end)
