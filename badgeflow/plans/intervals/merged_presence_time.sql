@@ -1,16 +1,17 @@
 -- Overlapping or touching intervals merged per employee; block length and count per local day of block start.
 WITH iv AS (
-  SELECT row_number() OVER () AS rid, empId AS empid, loginTime AS s, logoutTime AS e
+  SELECT empId AS empid, loginTime AS s, max(logoutTime) AS e
   FROM office_sessions
   WHERE empId IS NOT NULL AND loginTime IS NOT NULL AND logoutTime IS NOT NULL AND logoutTime > loginTime
+  GROUP BY empId, loginTime
 ),
 ordered AS (
-  SELECT empid, s, e, max(e) OVER (PARTITION BY empid ORDER BY s, e ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max
+  SELECT empid, s, e, max(e) OVER (PARTITION BY empid ORDER BY s ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max
   FROM iv
 ),
 flagged AS (
   SELECT empid, s, e, sum(CASE WHEN prev_max IS NULL OR s > prev_max THEN 1 ELSE 0 END)
-           OVER (PARTITION BY empid ORDER BY s, e ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS blk
+           OVER (PARTITION BY empid ORDER BY s ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS blk
   FROM ordered
 ),
 blocks AS (SELECT empid, blk, min(s) AS s, max(e) AS e FROM flagged GROUP BY empid, blk)

@@ -1,74 +1,24 @@
-"""Table maintenance: upserts and merges into the summary table, refreshes from
-new sessions, resumable ingest, CSV export and synthetic data.
+"""Table maintenance jobs: summary upserts and merges, refreshes from new
+sessions, resumable ingest, CSV export and synthetic data.
 
-The ``*_table`` functions write: they replace a stored Parquet table through a
-staging folder (see :func:`badgeflow.sources.tables.replace_table`). The jobs
-registered for querying return the rows those writes would store, computed
-from the tables in ``root``, and write only to fresh folders of their own.
+These jobs return the rows the corresponding writers in
+:mod:`badgeflow.sources.summary_store` would store, computed from the tables in
+``root``; they write only to fresh folders of their own.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from badgeflow.functions.calendar import DEFAULT_TZ
 from badgeflow.operators import merge, report, rollups, synthetic
-from badgeflow.operators.sizing import broadcast_if_small
+from badgeflow.operators.merge import merged_summary, refreshed_summary
 from badgeflow.runtime import scratch_path
-from badgeflow.schemas import SESSION_COLUMNS, SUMMARY_COLUMNS
+from badgeflow.schemas import SESSION_COLUMNS
 from badgeflow.sources import landing
 from badgeflow.sources.csv_sessions import read_sessions_csv, write_sessions_csv
 from badgeflow.sources.incremental import ResumableSessionIngest
-from badgeflow.sources.tables import read_table, replace_table
-
-
-# --- row computations -------------------------------------------------------
-
-
-def merged_summary(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Stored summary (intended layout) with ``new`` rows replacing matching keys."""
-    return merge.merge_by_key(stored.select(*SUMMARY_COLUMNS), new.select(*SUMMARY_COLUMNS))
-
-
-def refreshed_summary(sessions: DataFrame, new_sessions: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
-    """Summary rows of the employees in ``new_sessions``, over their whole history.
-
-    The affected ids are broadcast to filter the history when their count is
-    within bound; otherwise the filter is a shuffled semi-join.
-    """
-    new = new_sessions.select(*SESSION_COLUMNS)
-    affected = broadcast_if_small(new.select("empId").where(F.col("empId").isNotNull()).distinct(), 2_000_000)
-    history = sessions.select(*SESSION_COLUMNS).join(affected, "empId", "left_semi")
-    return rollups.time_in_office_summary(history.unionByName(new), tz)
-
-
-# --- writers -------------------------------------------------------------------
-
-
-def upsert_summary_table(spark: SparkSession, new: DataFrame, summary_path: str) -> None:
-    """Replace rows of the stored summary at ``summary_path`` whose key is in ``new``."""
-    stored = spark.read.parquet(summary_path)
-    replace_table(spark, merged_summary(stored, new), summary_path)
-
-
-def refresh_summary_tables(
-    spark: SparkSession, landing_lines: DataFrame, sessions_path: str, summary_path: str, tz: str = DEFAULT_TZ
-) -> None:
-    """Fold newly landed sessions in: upsert affected employees' summary rows,
-    then append the new sessions to the sessions table."""
-    new_sessions = landing.ingest_sessions(landing_lines)[0].select(*SESSION_COLUMNS)
-    rows = refreshed_summary(spark.read.parquet(sessions_path), new_sessions, tz)
-    upsert_summary_table(spark, rows, summary_path)
-    new_sessions.write.mode("append").parquet(sessions_path)
-
-
-def merge_exports_into_table(spark: SparkSession, landing_lines: DataFrame, summary_path: str, quarantine_path: str) -> None:
-    """Merge exported summary files into the stored table, newest file winning per key."""
-    accepted, rejected = landing.ingest_summary_json(landing_lines)
-    rejected.write.mode("append").parquet(quarantine_path)
-    newest = merge.newest_exports(accepted, landing_lines)
-    upsert_summary_table(spark, newest, summary_path)
+from badgeflow.sources.tables import read_table
 
 
 # --- registered jobs -------------------------------------------------------------
