@@ -38,18 +38,21 @@ def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def local_time(epoch_seconds: ColumnOrName, tz: str = DEFAULT_TZ) -> Column:
-    """Local wall-clock time (``TIMESTAMP_NTZ``) in ``tz`` of an epoch-seconds column."""
-    utc_wall = F.timestamp_add("SECOND", _col(epoch_seconds), _epoch_ntz())
-    if tz.upper() in ("UTC", "Z", "GMT", "+00:00"):
-        return utc_wall
-    return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall)
+def _is_utc(tz: str) -> bool:
+    return tz.upper() in ("UTC", "Z", "GMT", "+00:00", "ETC/UTC")
 
 
 def local_wall_seconds(epoch_seconds: ColumnOrName, tz: str = DEFAULT_TZ) -> Column:
-    """Seconds since local 1970-01-01 00:00 of the wall-clock time in ``tz`` (``LONG``)."""
-    lt = local_time(epoch_seconds, tz)
-    return F.unix_date(lt.cast("date")).cast("long") * 86400 + second_of_day(lt)
+    """Seconds since local 1970-01-01 00:00 of the wall-clock time in ``tz`` (``LONG``).
+
+    ``from_utc_timestamp`` adds the zone's offset at that instant (daylight
+    saving included) to the instant itself, so the result never depends on
+    the session time zone; it is a cheap arithmetic step per row.
+    """
+    e = _col(epoch_seconds)
+    if _is_utc(tz):
+        return e.cast("long")
+    return F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(e), tz))
 
 
 def ntz_from_wall_seconds(wall_seconds: ColumnOrName) -> Column:
@@ -57,9 +60,19 @@ def ntz_from_wall_seconds(wall_seconds: ColumnOrName) -> Column:
     return F.timestamp_add("SECOND", _col(wall_seconds), _epoch_ntz())
 
 
+def local_time(epoch_seconds: ColumnOrName, tz: str = DEFAULT_TZ) -> Column:
+    """Local wall-clock time (``TIMESTAMP_NTZ``) in ``tz`` of an epoch-seconds column."""
+    return ntz_from_wall_seconds(local_wall_seconds(epoch_seconds, tz))
+
+
 def local_day(epoch_seconds: ColumnOrName, tz: str = DEFAULT_TZ) -> Column:
     """Local calendar day (``DATE``) of an epoch-seconds column."""
-    return local_time(epoch_seconds, tz).cast("date")
+    return F.date_from_unix_date(F.floor(local_wall_seconds(epoch_seconds, tz) / 86400).cast("int"))
+
+
+def local_second_of_day(epoch_seconds: ColumnOrName, tz: str = DEFAULT_TZ) -> Column:
+    """Wall-clock second of the local day, 0..86399, of an epoch-seconds column."""
+    return F.pmod(local_wall_seconds(epoch_seconds, tz), F.lit(86400)).cast("long")
 
 
 def second_of_day(local_ts: ColumnOrName) -> Column:

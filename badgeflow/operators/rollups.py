@@ -7,13 +7,18 @@ groups by ``(empid, local day)`` with a partial hash aggregate, so a hot account
 (one id holding a large share of all rows) contributes one row per day to the
 shuffle instead of all its sessions. Week totals, month totals and the median
 arrival are then derived from day rows, whose count is bounded by employees x
-days, never by raw row volume. Identical day-rollup subtrees in one plan are
-shared through exchange reuse, so the session table is scanned once.
+days, never by raw row volume.
+
+Jobs that need several things from the day rows (the summary, the period
+rollup) do not branch and re-join: each branch of a plan would be pruned to
+different columns and scan the sessions again. Instead the day rows are
+shuffled once by employee and window functions plus a generator produce every
+output row in one pipeline: one scan, two shuffles, no join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from badgeflow.functions import calendar as cal
@@ -27,14 +32,13 @@ def day_rollup(sessions: DataFrame, tz: str = cal.DEFAULT_TZ) -> DataFrame:
     as they are. A session belongs wholly to its login's local day.
     Columns: ``empid, day (date), timeinoffice, firstlogintime``.
     """
-    local = cal.local_time("loginTime", tz)
     return (
         drop_incomplete_sessions(sessions)
         .select(
             F.col("empId").alias("empid"),
-            local.cast("date").alias("day"),
+            cal.local_day("loginTime", tz).alias("day"),
             (F.col("logoutTime") - F.col("loginTime")).alias("duration"),
-            cal.second_of_day(local).cast("long").alias("arrival"),
+            cal.local_second_of_day("loginTime", tz).alias("arrival"),
         )
         .groupBy("empid", "day")
         .agg(
@@ -68,17 +72,74 @@ def monthly_time(days: DataFrame, compat: bool = False) -> DataFrame:
     return _period_totals(days, cal.month_key("day", compat))
 
 
+def _per_employee(days: DataFrame) -> DataFrame:
+    """Day rows hash-partitioned by employee, so every later window and
+    aggregate keyed by employee (and week or month) runs without a shuffle."""
+    return days.repartition("empid")
+
+
+def with_period_totals(days: DataFrame, compat: bool = False) -> DataFrame:
+    """Day rows with their week and month keys, the period totals and whether
+    the row is the first day of its week and of its month within the employee."""
+    wk = cal.week_key("day", compat)
+    mo = cal.month_key("day", compat)
+    keyed = _per_employee(days).withColumn("week", wk).withColumn("month", mo)
+    by_week = Window.partitionBy("empid", "week")
+    by_month = Window.partitionBy("empid", "month")
+    return (
+        keyed.withColumn("week_total", F.sum("timeinoffice").over(by_week).cast("long"))
+        .withColumn("month_total", F.sum("timeinoffice").over(by_month).cast("long"))
+        .withColumn("first_of_week", F.col("day") == F.min("day").over(by_week))
+        .withColumn("first_of_month", F.col("day") == F.min("day").over(by_month))
+    )
+
+
+def with_expected_arrival(days: DataFrame) -> DataFrame:
+    """Add ``expectedtimeinoffice`` to every day row with window functions.
+
+    The distinct non-zero first logins are dense-ranked within the employee;
+    the median is read off the ranks, so no per-row arrays are built.
+    """
+    nz = F.when(F.col("firstlogintime") != 0, F.col("firstlogintime"))
+    ranked = days.withColumn("_nz", nz).withColumn(
+        "_rank", F.dense_rank().over(Window.partitionBy("empid").orderBy(F.col("_nz").asc_nulls_last()))
+    )
+    whole = Window.partitionBy("empid")
+    counted = ranked.withColumn("_n", F.max(F.when(F.col("_nz").isNotNull(), F.col("_rank"))).over(whole))
+    lo_rank = F.floor((F.col("_n") + 1) / 2)
+    hi_rank = F.floor(F.col("_n") / 2) + 1
+    lo = F.max(F.when(F.col("_nz").isNotNull() & (F.col("_rank") == lo_rank), F.col("_nz"))).over(whole)
+    hi = F.max(F.when(F.col("_nz").isNotNull() & (F.col("_rank") == hi_rank), F.col("_nz"))).over(whole)
+    return counted.withColumn("expectedtimeinoffice", F.floor((lo + hi) / 2).cast("long")).drop("_nz", "_rank", "_n")
+
+
+def _fan_out(rows: DataFrame, extra: list[str]) -> DataFrame:
+    """One day row becomes its day row, plus its week row on the week's first
+    day and its month row on the month's first day (a generator, not a union)."""
+    zero = F.lit(0).cast("long")
+
+    def entry(key, total, first, keep):
+        return F.struct(
+            key.alias("date"), total.alias("timeinoffice"), first.alias("firstlogintime"), keep.alias("keep")
+        )
+
+    fan = F.array(
+        entry(cal.day_key("day"), F.col("timeinoffice"), F.col("firstlogintime"), F.lit(True)),
+        entry(F.col("week"), F.col("week_total"), zero, F.col("first_of_week")),
+        entry(F.col("month"), F.col("month_total"), zero, F.col("first_of_month")),
+    )
+    out = rows.select("empid", *extra, F.inline(F.filter(fan, lambda e: e["keep"])))
+    return out.select("empid", "date", "timeinoffice", "firstlogintime", *extra)
+
+
 def period_rollup(days: DataFrame, compat: bool = False) -> DataFrame:
     """Day, week and month rows in one table: ``empid, date, timeinoffice, firstlogintime``.
 
     ``firstlogintime`` is the day's first login second on day rows and 0 on
-    week and month rows. Week and month rows are aggregated from day rows.
+    week and month rows. Period totals are window sums over the day rows of
+    an employee, so the whole table comes from one pass over the day rollup.
     """
-    zero = F.lit(0).cast("long").alias("firstlogintime")
-    day_rows = days.select("empid", cal.day_key("day").alias("date"), "timeinoffice", "firstlogintime")
-    week_rows = weekly_time(days, compat).select("empid", "date", "timeinoffice", zero)
-    month_rows = monthly_time(days, compat).select("empid", "date", "timeinoffice", zero)
-    return day_rows.unionByName(week_rows).unionByName(month_rows)
+    return _fan_out(with_period_totals(days, compat), [])
 
 
 def distinct_median(values_sorted) -> F.Column:
@@ -143,14 +204,23 @@ def summary_layout(summary: DataFrame, compat: bool = False) -> DataFrame:
     )
 
 
+def summary_from_days(days: DataFrame, compat: bool = False) -> DataFrame:
+    """The summary from a day rollup, in one pipeline: day rows are shuffled
+    once by employee, then window functions give period totals and the
+    typical arrival, and a generator emits the day, week and month rows."""
+    rows = with_expected_arrival(with_period_totals(days, compat))
+    return summary_layout(_fan_out(rows, ["expectedtimeinoffice"]), compat)
+
+
 def time_in_office_summary(sessions: DataFrame, tz: str = cal.DEFAULT_TZ, compat: bool = False) -> DataFrame:
     """The summary: day, week and month rows with the employee's typical arrival on each.
 
     ``compat`` reproduces the legacy output: week-based years in week and month
-    keys and the duration / first-login columns exchanged.
+    keys and the duration / first-login columns exchanged. The session table
+    is read once and shuffled once, reduced map-side to one row per employee
+    and day.
     """
-    days = day_rollup(sessions, tz)
-    return summary_layout(attach_expected_arrival(period_rollup(days, compat), expected_arrival(days)), compat)
+    return summary_from_days(day_rollup(sessions, tz), compat)
 
 
 def stack_periods(sessions: DataFrame, tz: str = cal.DEFAULT_TZ) -> DataFrame:
@@ -159,12 +229,11 @@ def stack_periods(sessions: DataFrame, tz: str = cal.DEFAULT_TZ) -> DataFrame:
     ``arrival`` is the login second of day on day rows and 0 on the others.
     Built as one projection plus ``inline`` so the scan is shared by all three.
     """
-    local = cal.local_time("loginTime", tz)
     base = drop_incomplete_sessions(sessions).select(
         F.col("empId").alias("empid"),
-        local.cast("date").alias("day"),
+        cal.local_day("loginTime", tz).alias("day"),
         (F.col("logoutTime") - F.col("loginTime")).alias("duration"),
-        cal.second_of_day(local).cast("long").alias("sec"),
+        cal.local_second_of_day("loginTime", tz).alias("sec"),
     )
     zero = F.lit(0).cast("long")
 

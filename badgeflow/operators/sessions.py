@@ -32,14 +32,13 @@ def session_durations(sessions: DataFrame) -> DataFrame:
 
 def with_login_calendar(sessions: DataFrame, tz: str = cal.DEFAULT_TZ, compat: bool = False) -> DataFrame:
     """Add the login's local ``day`` (date), ``week_key``, ``month_key`` and ``second_of_day``."""
-    local = cal.local_time("loginTime", tz)
-    tagged = sessions.withColumn("_local", local).withColumn("day", F.col("_local").cast("date"))
+    tagged = sessions.withColumn("day", cal.local_day("loginTime", tz))
     return tagged.select(
         *sessions.columns,
         "day",
         cal.week_key("day", compat).alias("week_key"),
         cal.month_key("day", compat).alias("month_key"),
-        cal.second_of_day("_local").cast("int").alias("second_of_day"),
+        cal.local_second_of_day("loginTime", tz).cast("int").alias("second_of_day"),
     )
 
 
