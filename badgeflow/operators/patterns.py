@@ -26,8 +26,9 @@ def employee_features(days: DataFrame) -> DataFrame:
 
     A night day is one whose first login is before 06:00 or from 18:00 on.
     """
-    expected = rollups.expected_arrival(days)
+    arrivals = F.array_sort(F.collect_set(F.when(F.col("firstlogintime") != 0, F.col("firstlogintime"))))
     stats = days.groupBy("empid").agg(
+        rollups.distinct_median(arrivals).alias("expectedtimeinoffice"),
         F.avg(F.col("timeinoffice") / 3600.0).alias("daily_hours"),
         F.avg(((F.col("firstlogintime") < 6 * 3600) | (F.col("firstlogintime") >= 18 * 3600)).cast("double")).alias(
             "night_share"
@@ -35,7 +36,7 @@ def employee_features(days: DataFrame) -> DataFrame:
         F.avg((~cal.is_weekday("day")).cast("double")).alias("weekend_share"),
         F.count(F.lit(1)).alias("days"),
     )
-    return stats.join(expected, "empid", "inner").select(
+    return stats.select(
         "empid",
         (F.coalesce(F.col("expectedtimeinoffice"), F.lit(0)) / 3600.0).alias("arrival_hour"),
         "daily_hours",
@@ -83,13 +84,18 @@ def absence_forecast(
     ws, we = F.lit(window_start), F.lit(window_end)
     recent_from = F.lit(window_start - dt.timedelta(days=recent_days))
     roster = employees.select("empid", "joined_on", "left_on").where(F.col("empid").isNotNull())
-    first_seen = days.groupBy("empid").agg(F.min("day").alias("_first"))
-    attended = days.where(cal.is_weekday("day") & (F.col("day") < ws)).join(
-        roster.select("empid", "joined_on", "left_on"), "empid", "inner"
-    ).where((F.col("day") >= F.col("joined_on")) & (F.col("left_on").isNull() | (F.col("day") <= F.col("left_on"))))
-    counts = attended.groupBy("empid").agg(
-        F.count(F.lit(1)).alias("_att_all"),
-        F.count(F.when(F.col("day") >= recent_from, F.lit(1))).alias("_att_recent"),
+    employed = (F.col("day") >= F.col("joined_on")) & (F.col("left_on").isNull() | (F.col("day") <= F.col("left_on")))
+    counted = cal.is_weekday("day") & (F.col("day") < ws) & employed
+    # One aggregate over the day rows (met with the roster) gives the first
+    # attended day and both attendance counts.
+    counts = (
+        days.join(roster, "empid", "inner")
+        .groupBy("empid")
+        .agg(
+            F.min("day").alias("_first"),
+            F.count(F.when(counted, F.lit(1))).alias("_att_all"),
+            F.count(F.when(counted & (F.col("day") >= recent_from), F.lit(1))).alias("_att_recent"),
+        )
     )
     history_end = F.date_sub(ws, 1)
 
@@ -97,7 +103,7 @@ def absence_forecast(
         upper = F.when(F.col("left_on").isNull(), hi).otherwise(F.least(hi, F.col("left_on")))
         return cal.weekday_count(F.greatest(lo, F.col("joined_on")), upper).cast("double")
 
-    base = roster.join(first_seen, "empid", "left").join(counts, "empid", "left")
+    base = roster.join(counts, "empid", "left")
     history_start = F.coalesce(F.greatest(F.col("_first"), F.col("joined_on")), F.col("joined_on"))
     rate_all = F.try_divide(
         F.coalesce(F.col("_att_all"), F.lit(0)).cast("double"), employed_weekdays(history_start, history_end)

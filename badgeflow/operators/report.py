@@ -11,12 +11,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from badgeflow.functions import calendar as cal
 from badgeflow.operators import rollups
-from badgeflow.operators.sizing import broadcast_if_small
+from badgeflow.operators.sizing import TooLargeToBroadcast, broadcast_if_small
 
 # The report window the legacy job used.
 LEGACY_PERIOD = ("2016-10-20", "2016-11-04")
@@ -178,25 +178,41 @@ def employee_report_compat(stored: DataFrame, start=LEGACY_PERIOD[0], end=LEGACY
 # --- reports straight from sessions ---------------------------------------
 
 
-def session_report_stats(days: DataFrame) -> DataFrame:
-    """Per employee mean week and month totals from a day rollup."""
-    weeks = rollups.weekly_time(days).groupBy("empid").agg(F.avg("timeinoffice").alias("averagetimeperweek"))
-    months = rollups.monthly_time(days).groupBy("empid").agg(F.avg("timeinoffice").alias("averagetimepermonth"))
-    return weeks.join(months, "empid", "inner")
+def _employee_averages(days: DataFrame) -> DataFrame:
+    """Day rows (partitioned by employee) with the employee's mean week and month totals."""
+    rows = rollups.with_period_totals(days)
+    whole = Window.partitionBy("empid")
+    return rows.withColumn(
+        "averagetimeperweek", F.avg(F.when(F.col("first_of_week"), F.col("week_total"))).over(whole).cast("double")
+    ).withColumn(
+        "averagetimepermonth", F.avg(F.when(F.col("first_of_month"), F.col("month_total"))).over(whole).cast("double")
+    )
 
 
 def employee_report_from_days(days: DataFrame, start=LEGACY_PERIOD[0], end=LEGACY_PERIOD[1]) -> DataFrame:
-    """The report computed from a day rollup of sessions for one window."""
+    """The report computed from a day rollup of sessions for one window.
+
+    One pipeline: day rows are partitioned by employee once; period totals
+    and averages are window functions and the absence count an aggregate on
+    the same partitioning, so no join or second scan is needed.
+    """
     s, e = _lit_date(start), _lit_date(end)
-    attended = days.groupBy("empid").agg(
-        F.count(F.when((F.col("day") >= s) & (F.col("day") <= e) & cal.is_weekday("day"), F.lit(1))).alias("att")
-    )
+    in_window = (F.col("day") >= s) & (F.col("day") <= e) & cal.is_weekday("day")
     total = cal.weekday_count(s, e).cast("long")
-    return attended.join(session_report_stats(days), "empid", "inner").select(
-        "empid",
-        (total - F.col("att")).cast("long").alias("empabsent"),
-        F.col("averagetimeperweek").cast("double"),
-        F.col("averagetimepermonth").cast("double"),
+    return (
+        _employee_averages(days)
+        .groupBy("empid")
+        .agg(
+            F.count(F.when(in_window, F.lit(1))).alias("att"),
+            F.first("averagetimeperweek").alias("averagetimeperweek"),
+            F.first("averagetimepermonth").alias("averagetimepermonth"),
+        )
+        .select(
+            "empid",
+            (total - F.col("att")).cast("long").alias("empabsent"),
+            "averagetimeperweek",
+            "averagetimepermonth",
+        )
     )
 
 
@@ -215,37 +231,52 @@ def period_weekdays(periods: DataFrame) -> DataFrame:
     return p.select("period_id", F.explode(cal.weekdays_between("start", "end")).alias("day"))
 
 
-def report_all_periods(days: DataFrame, periods: DataFrame, max_periods: int = 100_000) -> DataFrame:
+def report_all_periods(days: DataFrame, periods: DataFrame, max_periods: int = 10_000) -> DataFrame:
     """The report for every configured window at once: one row per (period, employee).
 
-    Attendance is counted by an equi-join of attended weekdays with the
-    periods' weekday calendar (broadcast when its row count is within bound).
-    The result has one row for every window and employee, so the employee
-    table meets the small window table in a broadcast join; the window table's
-    size is checked first.
+    The window table is configuration (tens of rows); after a size check it is
+    taken to the driver and inlined as a literal array, so each day row finds
+    its windows with a comparison instead of a join, and each employee's first
+    row emits one zero entry per window so that windows without attendance
+    still get a row. Everything runs in the employee-partitioned pipeline of
+    the day rollup: one scan of the sessions, two shuffles.
     """
-    parsed = parse_periods(periods)
-    cal_days = broadcast_if_small(period_weekdays(periods), max_periods * 400)
-    attended = (
-        days.select("empid", "day")
-        .join(cal_days, "day", "inner")
-        .groupBy("period_id", "empid")
-        .agg(F.count(F.lit(1)).alias("att"))
+    parsed = parse_periods(periods).select(
+        "period_id", "start", "end", cal.weekday_count("start", "end").cast("long").alias("weekdays")
     )
-    stats = session_report_stats(days)
-    windows = broadcast_if_small(
-        parsed.select("period_id", cal.weekday_count("start", "end").cast("long").alias("weekdays")),
-        max_periods,
-        required=True,
+    windows = parsed.limit(max_periods + 1).collect()
+    if len(windows) > max_periods:
+        raise TooLargeToBroadcast(f"more than {max_periods} report windows")
+    if not windows:
+        return days.sparkSession.createDataFrame(
+            [], "period_id bigint, empid string, empabsent bigint, averagetimeperweek double, averagetimepermonth double"
+        )
+    table = F.array(
+        *[
+            F.struct(
+                F.lit(w.period_id).cast("long").alias("period_id"),
+                F.lit(w.start).cast("date").alias("s"),
+                F.lit(w.end).cast("date").alias("e"),
+                F.lit(w.weekdays).cast("long").alias("weekdays"),
+            )
+            for w in windows
+        ]
     )
-    grid = stats.join(windows, how="cross")
-    return grid.join(attended, ["period_id", "empid"], "left").select(
-        "period_id",
-        "empid",
-        (F.col("weekdays") - F.coalesce(F.col("att"), F.lit(0))).cast("long").alias("empabsent"),
-        F.col("averagetimeperweek").cast("double"),
-        F.col("averagetimepermonth").cast("double"),
+    rows = _employee_averages(days).withColumn(
+        "_first_row", F.row_number().over(Window.partitionBy("empid").orderBy("day")) == 1
     )
+    def entry(w, att):
+        return F.struct(w["period_id"].alias("period_id"), w["weekdays"].alias("weekdays"), F.lit(att).alias("att"))
+
+    in_window = F.filter(table, lambda w: (F.col("day") >= w["s"]) & (F.col("day") <= w["e"]) & cal.is_weekday("day"))
+    every_window_once = F.filter(F.transform(table, lambda w: entry(w, 0)), lambda _: F.col("_first_row"))
+    entries = F.concat(F.transform(in_window, lambda w: entry(w, 1)), every_window_once)
+    fanned = rows.select("empid", "averagetimeperweek", "averagetimepermonth", F.inline(entries))
+    return fanned.groupBy("empid", "period_id").agg(
+        (F.max("weekdays") - F.sum("att")).cast("long").alias("empabsent"),
+        F.first("averagetimeperweek").alias("averagetimeperweek"),
+        F.first("averagetimepermonth").alias("averagetimepermonth"),
+    ).select("period_id", "empid", "empabsent", "averagetimeperweek", "averagetimepermonth")
 
 
 def roster_absence_by_period(

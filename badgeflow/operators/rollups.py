@@ -72,7 +72,7 @@ def monthly_time(days: DataFrame, compat: bool = False) -> DataFrame:
     return _period_totals(days, cal.month_key("day", compat))
 
 
-def _per_employee(days: DataFrame) -> DataFrame:
+def per_employee(days: DataFrame) -> DataFrame:
     """Day rows hash-partitioned by employee, so every later window and
     aggregate keyed by employee (and week or month) runs without a shuffle."""
     return days.repartition("empid")
@@ -83,7 +83,7 @@ def with_period_totals(days: DataFrame, compat: bool = False) -> DataFrame:
     the row is the first day of its week and of its month within the employee."""
     wk = cal.week_key("day", compat)
     mo = cal.month_key("day", compat)
-    keyed = _per_employee(days).withColumn("week", wk).withColumn("month", mo)
+    keyed = per_employee(days).withColumn("week", wk).withColumn("month", mo)
     by_week = Window.partitionBy("empid", "week")
     by_month = Window.partitionBy("empid", "month")
     return (

@@ -44,11 +44,14 @@ def approx_daily_headcount(sessions: DataFrame, tz: str = cal.DEFAULT_TZ, rsd: f
 
 
 def late_arrivals(days: DataFrame, grace_seconds: int = 900) -> DataFrame:
-    """Days whose first login came more than ``grace_seconds`` after the typical arrival."""
-    expected = rollups.expected_arrival(days).where(F.col("expectedtimeinoffice").isNotNull())
-    joined = days.join(expected, "empid", "inner")
+    """Days whose first login came more than ``grace_seconds`` after the typical arrival.
+
+    The typical arrival is a window median over the employee's day rows, so the
+    day rows are compared with it in place, without a join back.
+    """
+    rows = rollups.with_expected_arrival(rollups.per_employee(days))
     late = F.col("firstlogintime") - F.col("expectedtimeinoffice")
-    return joined.where(late > grace_seconds).select(
+    return rows.where(F.col("expectedtimeinoffice").isNotNull() & (late > grace_seconds)).select(
         "empid",
         F.col("day").alias("date"),
         "firstlogintime",
