@@ -152,3 +152,63 @@ def nearest_following(
         .withColumn(out, F.coalesce(F.col("_in_bucket"), F.col("_after_bucket")))
         .drop("_b", "_m", "_in_bucket", "_after_bucket")
     )
+
+
+def interval_ranks(intervals: DataFrame, keys: list[str], start: str = "start", end: str = "end", width: int = DAY) -> DataFrame:
+    """For every distinct endpoint position of the intervals of each key:
+    ``starts_before`` (#starts < pos) and ``ends_upto`` (#ends <= pos).
+
+    Starts and ends are first counted per distinct position (map-side), so a
+    bucket of width ``W`` holds at most ``W`` rows whatever the volume; the
+    counts before each bucket come from a prefix sum over occupied buckets.
+    Returns ``keys + ["pos", "starts_before", "ends_upto"]``.
+    """
+    events = intervals.select(*keys, F.col(start).alias("pos"), F.lit(1).alias("_s"), F.lit(0).alias("_e")).unionByName(
+        intervals.select(*keys, F.col(end).alias("pos"), F.lit(0).alias("_s"), F.lit(1).alias("_e"))
+    )
+    per_pos = (
+        events.groupBy(*keys, "pos")
+        .agg(F.sum("_s").cast("long").alias("_ns"), F.sum("_e").cast("long").alias("_ne"))
+        .withColumn("_b", _bucket("pos", width))
+    )
+    buckets = per_pos.groupBy(*keys, "_b").agg(F.sum("_ns").alias("_bs"), F.sum("_ne").alias("_be"))
+    earlier = _prefix_window(keys, "_b", True)
+    carry = buckets.select(
+        *keys,
+        "_b",
+        F.coalesce(F.sum("_bs").over(earlier), F.lit(0)).alias("_cs"),
+        F.coalesce(F.sum("_be").over(earlier), F.lit(0)).alias("_ce"),
+    )
+    inside = Window.partitionBy(*keys, "_b").orderBy("pos")
+    before = inside.rowsBetween(Window.unboundedPreceding, -1)
+    upto = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return per_pos.join(carry, [*keys, "_b"], "inner").select(
+        *keys,
+        "pos",
+        (F.col("_cs") + F.coalesce(F.sum("_ns").over(before), F.lit(0))).cast("long").alias("starts_before"),
+        (F.col("_ce") + F.sum("_ne").over(upto)).cast("long").alias("ends_upto"),
+    )
+
+
+def merged_blocks(
+    intervals: DataFrame,
+    keys: list[str],
+    start: str = "start",
+    end: str = "end",
+    merge_touching: bool = True,
+    width: int = DAY,
+) -> DataFrame:
+    """Blocks of merged intervals per key: ``keys + ["block", "start", "end"]``.
+
+    Built from the per-start table of :func:`merge_blocks`, which already holds
+    each start's furthest end, so no pass over the individual intervals is
+    needed after labelling.
+    """
+    starts = intervals.groupBy(*keys, start).agg(F.max(end).alias("_end"))
+    labels = merge_blocks(starts.withColumnRenamed("_end", end), keys, start, end, merge_touching, width)
+    return (
+        labels.join(starts, [*keys, start], "inner")
+        .groupBy(*keys, "block")
+        .agg(F.min(start).alias(start), F.max("_end").alias(end))
+    )
+
