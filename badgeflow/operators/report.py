@@ -192,27 +192,24 @@ def _employee_averages(days: DataFrame) -> DataFrame:
 def employee_report_from_days(days: DataFrame, start=LEGACY_PERIOD[0], end=LEGACY_PERIOD[1]) -> DataFrame:
     """The report computed from a day rollup of sessions for one window.
 
-    One pipeline: day rows are partitioned by employee once; period totals
-    and averages are window functions and the absence count an aggregate on
-    the same partitioning, so no join or second scan is needed.
+    The mean of an employee's week totals is their total time over their
+    number of week keys (the totals partition the days), and likewise for
+    months, so one aggregate per employee gives the whole report.
     """
     s, e = _lit_date(start), _lit_date(end)
     in_window = (F.col("day") >= s) & (F.col("day") <= e) & cal.is_weekday("day")
     total = cal.weekday_count(s, e).cast("long")
-    return (
-        _employee_averages(days)
-        .groupBy("empid")
-        .agg(
-            F.count(F.when(in_window, F.lit(1))).alias("att"),
-            F.first("averagetimeperweek").alias("averagetimeperweek"),
-            F.first("averagetimepermonth").alias("averagetimepermonth"),
-        )
-        .select(
-            "empid",
-            (total - F.col("att")).cast("long").alias("empabsent"),
-            "averagetimeperweek",
-            "averagetimepermonth",
-        )
+    stats = days.groupBy("empid").agg(
+        F.count(F.when(in_window, F.lit(1))).alias("att"),
+        F.sum("timeinoffice").alias("_total"),
+        F.size(F.collect_set(cal.week_key("day"))).alias("_weeks"),
+        F.size(F.collect_set(cal.month_key("day"))).alias("_months"),
+    )
+    return stats.select(
+        "empid",
+        (total - F.col("att")).cast("long").alias("empabsent"),
+        (F.col("_total") / F.col("_weeks")).cast("double").alias("averagetimeperweek"),
+        (F.col("_total") / F.col("_months")).cast("double").alias("averagetimepermonth"),
     )
 
 

@@ -113,33 +113,43 @@ def with_expected_arrival(days: DataFrame) -> DataFrame:
     return counted.withColumn("expectedtimeinoffice", F.floor((lo + hi) / 2).cast("long")).drop("_nz", "_rank", "_n")
 
 
-def _fan_out(rows: DataFrame, extra: list[str]) -> DataFrame:
-    """One day row becomes its day row, plus its week row on the week's first
-    day and its month row on the month's first day (a generator, not a union)."""
+def _period_entries(compat: bool):
+    """For a day row: its day entry and its contributions to its week and month."""
     zero = F.lit(0).cast("long")
 
-    def entry(key, total, first, keep):
-        return F.struct(
-            key.alias("date"), total.alias("timeinoffice"), first.alias("firstlogintime"), keep.alias("keep")
-        )
+    def entry(key, first):
+        return F.struct(key.alias("date"), F.col("timeinoffice").alias("_t"), first.alias("_f"))
+
+    return F.array(
+        entry(cal.day_key("day"), F.col("firstlogintime")),
+        entry(cal.week_key("day", compat), zero),
+        entry(cal.month_key("day", compat), zero),
+    )
 
-    fan = F.array(
-        entry(cal.day_key("day"), F.col("timeinoffice"), F.col("firstlogintime"), F.lit(True)),
-        entry(F.col("week"), F.col("week_total"), zero, F.col("first_of_week")),
-        entry(F.col("month"), F.col("month_total"), zero, F.col("first_of_month")),
+
+def _fold_periods(rows: DataFrame, compat: bool, extra: list[str]) -> DataFrame:
+    """Fan each day row out to its day, week and month keys and sum per key.
+
+    Day keys are unique per employee, so a day entry keeps its own values;
+    week and month entries add up their days with a first login of 0.
+    """
+    fanned = rows.select("empid", *extra, F.inline(_period_entries(compat)))
+    return fanned.groupBy("empid", "date").agg(
+        F.sum("_t").cast("long").alias("timeinoffice"),
+        F.min("_f").alias("firstlogintime"),
+        *[F.max(c).alias(c) for c in extra],
     )
-    out = rows.select("empid", *extra, F.inline(F.filter(fan, lambda e: e["keep"])))
-    return out.select("empid", "date", "timeinoffice", "firstlogintime", *extra)
 
 
 def period_rollup(days: DataFrame, compat: bool = False) -> DataFrame:
     """Day, week and month rows in one table: ``empid, date, timeinoffice, firstlogintime``.
 
     ``firstlogintime`` is the day's first login second on day rows and 0 on
-    week and month rows. Period totals are window sums over the day rows of
-    an employee, so the whole table comes from one pass over the day rollup.
+    week and month rows. Each day row is fanned out to its three keys and one
+    aggregate sums them (combined map-side), so the table comes from a single
+    pass over the day rollup.
     """
-    return _fan_out(with_period_totals(days, compat), [])
+    return _fold_periods(days, compat, [])
 
 
 def distinct_median(values_sorted) -> F.Column:
@@ -206,10 +216,12 @@ def summary_layout(summary: DataFrame, compat: bool = False) -> DataFrame:
 
 def summary_from_days(days: DataFrame, compat: bool = False) -> DataFrame:
     """The summary from a day rollup, in one pipeline: day rows are shuffled
-    once by employee, then window functions give period totals and the
-    typical arrival, and a generator emits the day, week and month rows."""
-    rows = with_expected_arrival(with_period_totals(days, compat))
-    return summary_layout(_fan_out(rows, ["expectedtimeinoffice"]), compat)
+    once by employee, a window gives every row the employee's typical arrival,
+    and the day, week and month rows are folded from the day rows by an
+    aggregate that needs no further shuffle (the rows are already partitioned
+    by employee)."""
+    rows = with_expected_arrival(per_employee(days))
+    return summary_layout(_fold_periods(rows, compat, ["expectedtimeinoffice"]), compat)
 
 
 def time_in_office_summary(sessions: DataFrame, tz: str = cal.DEFAULT_TZ, compat: bool = False) -> DataFrame:
