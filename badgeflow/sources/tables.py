@@ -34,18 +34,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def replace_table(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+def replace_table(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str] | None = None) -> str | None:
     """Write ``df`` as the new content of the Parquet table at ``path``.
 
     ``df`` may read ``path`` itself: it is first written in full to a staging
-    folder beside the target; only then is the old table moved aside, the
-    staging folder renamed into place and the old copy removed. Until the
-    rename the stored table is untouched; the staging and backup folders are
-    ones this call created.
+    folder beside the target; only then is the old content moved aside to
+    ``<path>.previous-<token>`` and the staging folder renamed into place.
+    Until that rename the stored table is untouched. The previous content is
+    kept (never deleted) so a replacement can be rolled back; the only folder
+    this call may remove is its own staging folder after a failed swap.
+    Returns the folder now holding the previous content, or None.
     """
     token = uuid.uuid4().hex[:12]
-    staging = f"{path.rstrip('/')}.__staging_{token}"
-    backup = f"{path.rstrip('/')}.__previous_{token}"
+    staging = f"{path.rstrip('/')}.staging-{token}"
+    backup = f"{path.rstrip('/')}.previous-{token}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -61,8 +63,7 @@ def replace_table(spark: SparkSession, df: DataFrame, path: str, partition_by: l
         if had_old:
             fs.rename(old, target)
         raise OSError(f"could not move the new table into {path}")
-    if had_old:
-        fs.delete(old, True)
+    return backup if had_old else None
 
 
 def write_if_absent(df: DataFrame, path: str, fmt: str = "parquet", **options) -> None:
