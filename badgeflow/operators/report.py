@@ -41,6 +41,33 @@ def summary_grain(summary: DataFrame) -> DataFrame:
     return summary.select("empid", "date", grain_of("date").alias("grain"))
 
 
+def day_rows(summary: DataFrame) -> DataFrame:
+    """Summary rows whose key is a day (``yyyy-MM-dd``)."""
+    return summary.where(F.col("date").rlike(DAY_SHAPE))
+
+
+def week_rows(summary: DataFrame) -> DataFrame:
+    """Summary rows whose key is a week (``yyyy-MMm Ww``)."""
+    return summary.where(F.col("date").rlike(WEEK_SHAPE))
+
+
+def month_rows(summary: DataFrame) -> DataFrame:
+    """Summary rows whose key is a month (``yyyy-MMm``)."""
+    return summary.where(F.col("date").rlike(MONTH_SHAPE))
+
+
+def report_layout(report_rows: DataFrame, compat: bool = False) -> DataFrame:
+    """The four report columns; ``compat`` exchanges the two averages as the legacy job did."""
+    if not compat:
+        return report_rows.select("empid", "empabsent", "averagetimeperweek", "averagetimepermonth")
+    return report_rows.select(
+        "empid",
+        "empabsent",
+        F.col("averagetimepermonth").alias("averagetimeperweek"),
+        F.col("averagetimeperweek").alias("averagetimepermonth"),
+    )
+
+
 def repair_summary_layout(stored: DataFrame) -> DataFrame:
     """Undo the legacy exchange of ``timeinoffice`` and ``firstlogintime`` on every row."""
     return rollups.summary_layout(stored, compat=True)
@@ -167,12 +194,13 @@ def employee_report_compat(stored: DataFrame, start=LEGACY_PERIOD[0], end=LEGACY
     """
     total = cal.weekday_count_compat(_lit_date(start), _lit_date(end)).cast("long")
     stats = report_stats(stored, start, end, day_test=F.col("date").like("%-%-%"))
-    return stats.where(_has_all_grains()).select(
+    rows = stats.where(_has_all_grains()).select(
         "empid",
         (total - F.col("day_rows")).alias("empabsent"),
-        F.col("averagetimepermonth").cast("double").alias("averagetimeperweek"),
-        F.col("averagetimeperweek").cast("double").alias("averagetimepermonth"),
+        F.col("averagetimeperweek").cast("double"),
+        F.col("averagetimepermonth").cast("double"),
     )
+    return report_layout(rows, compat=True)
 
 
 # --- reports straight from sessions ---------------------------------------
