@@ -21,7 +21,7 @@ _SQL_PACKAGES = [
 ]
 
 
-def reference_sql(name: str) -> str | None:
+def duckdb_statement(name: str) -> str | None:
     """The SQL statement of job ``name`` over tables registered under their names, if it has one."""
     for pkg in _SQL_PACKAGES:
         f = resources.files(pkg) / f"{name}.sql"
@@ -30,7 +30,7 @@ def reference_sql(name: str) -> str | None:
     return None
 
 
-def jobs_with_sql() -> list[str]:
+def jobs_with_statements() -> list[str]:
     names = []
     for pkg in _SQL_PACKAGES:
         names += [p.name[:-4] for p in resources.files(pkg).iterdir() if p.name.endswith(".sql")]
