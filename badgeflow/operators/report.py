@@ -206,17 +206,6 @@ def employee_report_compat(stored: DataFrame, start=LEGACY_PERIOD[0], end=LEGACY
 # --- reports straight from sessions ---------------------------------------
 
 
-def _employee_averages(days: DataFrame) -> DataFrame:
-    """Day rows (partitioned by employee) with the employee's mean week and month totals."""
-    rows = rollups.with_period_totals(days)
-    whole = Window.partitionBy("empid")
-    return rows.withColumn(
-        "averagetimeperweek", F.avg(F.when(F.col("first_of_week"), F.col("week_total"))).over(whole).cast("double")
-    ).withColumn(
-        "averagetimepermonth", F.avg(F.when(F.col("first_of_month"), F.col("month_total"))).over(whole).cast("double")
-    )
-
-
 def employee_report_from_days(days: DataFrame, start=LEGACY_PERIOD[0], end=LEGACY_PERIOD[1]) -> DataFrame:
     """The report computed from a day rollup of sessions for one window.
 
@@ -227,11 +216,16 @@ def employee_report_from_days(days: DataFrame, start=LEGACY_PERIOD[0], end=LEGAC
     s, e = _lit_date(start), _lit_date(end)
     in_window = (F.col("day") >= s) & (F.col("day") <= e) & cal.is_weekday("day")
     total = cal.weekday_count(s, e).cast("long")
-    stats = days.groupBy("empid").agg(
-        F.count(F.when(in_window, F.lit(1))).alias("att"),
-        F.sum("timeinoffice").alias("_total"),
-        F.size(F.collect_set(cal.week_key("day"))).alias("_weeks"),
-        F.size(F.collect_set(cal.month_key("day"))).alias("_months"),
+    # Two hash aggregates: per week key (time and attended days), then per
+    # employee, where distinct weeks are rows and months are week-key prefixes.
+    per_week = rollups.per_employee(days).groupBy("empid", cal.week_key("day").alias("week")).agg(
+        F.sum("timeinoffice").alias("t"), F.count(F.when(in_window, F.lit(1))).alias("att")
+    )
+    stats = per_week.groupBy("empid").agg(
+        F.sum("att").alias("att"),
+        F.sum("t").alias("_total"),
+        F.count(F.lit(1)).alias("_weeks"),
+        F.size(F.collect_set(F.substring("week", 1, 8))).alias("_months"),
     )
     return stats.select(
         "empid",
@@ -259,12 +253,14 @@ def period_weekdays(periods: DataFrame) -> DataFrame:
 def report_all_periods(days: DataFrame, periods: DataFrame, max_periods: int = 10_000) -> DataFrame:
     """The report for every configured window at once: one row per (period, employee).
 
-    The window table is configuration (tens of rows); after a size check it is
-    taken to the driver and inlined as a literal array, so each day row finds
-    its windows with a comparison instead of a join, and each employee's first
-    row emits one zero entry per window so that windows without attendance
-    still get a row. Everything runs in the employee-partitioned pipeline of
-    the day rollup: one scan of the sessions, two shuffles.
+    Day rows, partitioned once by employee, find their windows through a
+    broadcast join with the windows' weekday calendar. One hash aggregate per
+    (employee, window) counts attended weekdays and, for the entry without a
+    window, the employee's total time and distinct week and month keys. A
+    second aggregate per employee (no further shuffle) emits one row for every
+    window from the window table: configuration of tens of rows, size-checked
+    and inlined. Windows without attendance are therefore reported too. One
+    scan of the sessions, two shuffles.
     """
     parsed = parse_periods(periods).select(
         "period_id", "start", "end", cal.weekday_count("start", "end").cast("long").alias("weekdays")
@@ -287,21 +283,53 @@ def report_all_periods(days: DataFrame, periods: DataFrame, max_periods: int = 1
             for w in windows
         ]
     )
-    rows = _employee_averages(days).withColumn(
-        "_first_row", F.row_number().over(Window.partitionBy("empid").orderBy("day")) == 1
+    # Each calendar day of any window, with the windows it belongs to: a table
+    # bounded by the configuration, size-checked, met by a broadcast hash join
+    # that keeps the employee partitioning of the day rows.
+    day_windows = period_weekdays(periods).groupBy("day").agg(F.collect_list("period_id").alias("_hits"))
+    matched = rollups.per_employee(days).join(broadcast_if_small(day_windows, max_periods * 400), "day", "left")
+    # Every day row stands once for its employee's totals (window null) and
+    # once for each window it falls in.
+    hits = F.coalesce(F.col("_hits"), F.array().cast("array<bigint>"))
+    fanned = matched.select(
+        "empid",
+        "timeinoffice",
+        cal.week_key("day").alias("week"),
+        F.explode(F.concat(F.array(F.lit(None).cast("long")), hits)).alias("period_id"),
+    )
+    overall = F.col("period_id").isNull()
+    # Hash aggregates only: per window the attended count, and per week key the
+    # employee's time (so distinct weeks and months are counted on week rows).
+    per_key = fanned.groupBy("empid", "period_id", F.when(overall, F.col("week")).alias("week")).agg(
+        F.count(F.lit(1)).alias("attended"), F.sum("timeinoffice").alias("t")
+    )
+    per_employee = per_key.groupBy("empid").agg(
+        F.sum(F.when(overall, F.col("t"))).alias("_total"),
+        F.count(F.when(overall, F.lit(1))).alias("_weeks"),
+        F.size(F.collect_set(F.when(overall, F.substring("week", 1, 8)))).alias("_months"),
+        F.map_from_entries(F.collect_list(F.when(~overall, F.struct("period_id", "attended")))).alias("_attended"),
+    ).select(
+        "empid",
+        (F.col("_total") / F.col("_weeks")).alias("averagetimeperweek"),
+        (F.col("_total") / F.col("_months")).alias("averagetimepermonth"),
+        "_attended",
+    )
+    rows = F.transform(
+        table,
+        lambda w: F.struct(
+            w["period_id"].alias("period_id"),
+            (w["weekdays"] - F.coalesce(F.element_at(F.col("_attended"), w["period_id"]), F.lit(0))).alias("empabsent"),
+        ),
+    )
+    return per_employee.select(
+        "empid", "averagetimeperweek", "averagetimepermonth", F.inline(rows)
+    ).select(
+        "period_id",
+        "empid",
+        F.col("empabsent").cast("long"),
+        F.col("averagetimeperweek").cast("double"),
+        F.col("averagetimepermonth").cast("double"),
     )
-    def entry(w, att):
-        return F.struct(w["period_id"].alias("period_id"), w["weekdays"].alias("weekdays"), F.lit(att).alias("att"))
-
-    in_window = F.filter(table, lambda w: (F.col("day") >= w["s"]) & (F.col("day") <= w["e"]) & cal.is_weekday("day"))
-    every_window_once = F.filter(F.transform(table, lambda w: entry(w, 0)), lambda _: F.col("_first_row"))
-    entries = F.concat(F.transform(in_window, lambda w: entry(w, 1)), every_window_once)
-    fanned = rows.select("empid", "averagetimeperweek", "averagetimepermonth", F.inline(entries))
-    return fanned.groupBy("empid", "period_id").agg(
-        (F.max("weekdays") - F.sum("att")).cast("long").alias("empabsent"),
-        F.first("averagetimeperweek").alias("averagetimeperweek"),
-        F.first("averagetimepermonth").alias("averagetimepermonth"),
-    ).select("period_id", "empid", "empabsent", "averagetimeperweek", "averagetimepermonth")
 
 
 def roster_absence_by_period(

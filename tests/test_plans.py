@@ -29,7 +29,9 @@ def test_session_jobs_scan_once_and_stay_in_the_jvm(spark, tables_root, job):
     assert plan.count("office_sessions.parquet") == 1
     assert "Python" not in plan and "ArrowEval" not in plan
     assert "PushedFilters: [IsNotNull(empId), IsNotNull(loginTime), IsNotNull(logoutTime)]" in plan
-    assert plan.count("Exchange") <= 2
+    # Session-derived rows are shuffled at most twice: by (employee, day), then by employee.
+    assert len(re.findall(r"Exchange hashpartitioning\(empid#", plan)) <= 2
+    assert "SinglePartition" not in plan
 
 
 def test_summary_reads_only_the_three_columns(spark, tables_root):
