@@ -78,22 +78,6 @@ def per_employee(days: DataFrame) -> DataFrame:
     return days.repartition("empid")
 
 
-def with_period_totals(days: DataFrame, compat: bool = False) -> DataFrame:
-    """Day rows with their week and month keys, the period totals and whether
-    the row is the first day of its week and of its month within the employee."""
-    wk = cal.week_key("day", compat)
-    mo = cal.month_key("day", compat)
-    keyed = per_employee(days).withColumn("week", wk).withColumn("month", mo)
-    by_week = Window.partitionBy("empid", "week")
-    by_month = Window.partitionBy("empid", "month")
-    return (
-        keyed.withColumn("week_total", F.sum("timeinoffice").over(by_week).cast("long"))
-        .withColumn("month_total", F.sum("timeinoffice").over(by_month).cast("long"))
-        .withColumn("first_of_week", F.col("day") == F.min("day").over(by_week))
-        .withColumn("first_of_month", F.col("day") == F.min("day").over(by_month))
-    )
-
-
 def with_expected_arrival(days: DataFrame) -> DataFrame:
     """Add ``expectedtimeinoffice`` to every day row with window functions.
 
