@@ -45,3 +45,8 @@ def peak_concurrency(spark: SparkSession, root: str) -> DataFrame:
 def copresence_components(spark: SparkSession, root: str) -> DataFrame:
     """Groups of employees linked by being in the office at the same time."""
     return iv.copresence_components(_sessions(spark, root))
+
+
+def hourly_occupancy_by_team(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct employees in the office per local hour and team."""
+    return iv.hourly_occupancy_by_team(_sessions(spark, root), read_table(spark, root, "employees"), DEFAULT_TZ)

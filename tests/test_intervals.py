@@ -173,3 +173,21 @@ def test_merge_blocks_across_small_buckets(spark, pts):
     for _, s, _ in rows:
         expected = next(i for i, (_, bs, be) in enumerate(blocks, 1) if bs <= s < be or bs == s)
         assert labels[s] == expected
+
+
+def test_hourly_occupancy_by_team(spark, frame):
+    # Made-up roster: "a" and "b" share a team, "c" has none, the rest are unknown ids.
+    roster = spark.createDataFrame(
+        [("a", "red", None, None), ("b", "red", None, None), ("c", None, None, None)],
+        "empid string, team string, joined_on date, left_on date",
+    )
+    teams = {"a": "red", "b": "red", "c": None}
+    people = defaultdict(set)
+    for e, s, t in intervals_of(sample_rows()):
+        if e not in teams:
+            continue
+        for h in range((s + OFFSET) // 3600, (t - 1 + OFFSET) // 3600 + 1):
+            people[(h, teams[e])].add(e)
+    expected = {(dt.datetime(1970, 1, 1) + dt.timedelta(hours=h), team): len(v) for (h, team), v in people.items()}
+    got = {(r.hour_start, r.team): r.employees for r in iv.hourly_occupancy_by_team(frame, roster, TZ).collect()}
+    assert got == expected
