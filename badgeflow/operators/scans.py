@@ -89,8 +89,9 @@ def merge_blocks(
 
     Intervals of the same keys are merged into blocks when they overlap (and,
     with ``merge_touching``, when one ends exactly where the next starts).
-    Returns ``keys + [start, "block"]`` with one row per distinct start; ``block``
-    is a 1-based block number within the keys, increasing with time.
+    Returns ``keys + [start, "block", "reach"]`` with one row per distinct
+    start; ``block`` is a 1-based block number within the keys, increasing with
+    time, and ``reach`` the furthest end of the intervals with that start.
     """
     starts = intervals.groupBy(*keys, start).agg(F.max(end).alias("_end")).withColumn("_b", _bucket(start, width))
 
@@ -119,7 +120,7 @@ def merge_blocks(
     return (
         flagged.withColumn("_run", F.sum("_new").over(inner_run))
         .join(carry_new, [*keys, "_b"], "inner")
-        .select(*keys, start, (F.col("_cnew") + F.col("_run")).cast("long").alias("block"))
+        .select(*keys, start, (F.col("_cnew") + F.col("_run")).cast("long").alias("block"), F.col("_end").alias("reach"))
     )
 
 
@@ -163,9 +164,12 @@ def interval_ranks(intervals: DataFrame, keys: list[str], start: str = "start",
     counts before each bucket come from a prefix sum over occupied buckets.
     Returns ``keys + ["pos", "starts_before", "ends_upto"]``.
     """
-    events = intervals.select(*keys, F.col(start).alias("pos"), F.lit(1).alias("_s"), F.lit(0).alias("_e")).unionByName(
-        intervals.select(*keys, F.col(end).alias("pos"), F.lit(0).alias("_s"), F.lit(1).alias("_e"))
+    # Both endpoints of a row come from one generator, so the input is read once.
+    endpoints = F.array(
+        F.struct(F.col(start).alias("pos"), F.lit(1).alias("_s"), F.lit(0).alias("_e")),
+        F.struct(F.col(end).alias("pos"), F.lit(0).alias("_s"), F.lit(1).alias("_e")),
     )
+    events = intervals.select(*keys, F.inline(endpoints))
     per_pos = (
         events.groupBy(*keys, "pos")
         .agg(F.sum("_s").cast("long").alias("_ns"), F.sum("_e").cast("long").alias("_ne"))
@@ -200,15 +204,9 @@ def merged_blocks(
 ) -> DataFrame:
     """Blocks of merged intervals per key: ``keys + ["block", "start", "end"]``.
 
-    Built from the per-start table of :func:`merge_blocks`, which already holds
-    each start's furthest end, so no pass over the individual intervals is
-    needed after labelling.
+    The labels of :func:`merge_blocks` already carry each start's furthest
+    end, so no pass over the individual intervals is needed after labelling.
     """
-    starts = intervals.groupBy(*keys, start).agg(F.max(end).alias("_end"))
-    labels = merge_blocks(starts.withColumnRenamed("_end", end), keys, start, end, merge_touching, width)
-    return (
-        labels.join(starts, [*keys, start], "inner")
-        .groupBy(*keys, "block")
-        .agg(F.min(start).alias(start), F.max("_end").alias(end))
-    )
+    labels = merge_blocks(intervals, keys, start, end, merge_touching, width)
+    return labels.groupBy(*keys, "block").agg(F.min(start).alias(start), F.max("reach").alias(end))
 
