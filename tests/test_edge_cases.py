@@ -99,3 +99,24 @@ def test_results_do_not_depend_on_partitioning(spark):
     a = {tuple(r) for r in rollups.time_in_office_summary(df, TZ).collect()}
     b = {tuple(r) for r in rollups.time_in_office_summary(df.repartition(7), TZ).collect()}
     assert a == b
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    from badgeflow.operators import intervals
+
+    rows = [(f"e{i % 5}", at("2016-03-26", 0) + i * 5417, at("2016-03-26", 0) + i * 5417 + 9000) for i in range(200)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    try:
+        for zone in ("UTC", "Europe/London", "Pacific/Auckland"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results.append(
+                (
+                    {tuple(r) for r in rollups.time_in_office_summary(df, TZ).collect()},
+                    {tuple(r) for r in intervals.hourly_occupancy(df, TZ).collect()},
+                )
+            )
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results[0] == results[1] == results[2]
