@@ -262,27 +262,11 @@ def report_all_periods(days: DataFrame, periods: DataFrame, max_periods: int = 1
     and inlined. Windows without attendance are therefore reported too. One
     scan of the sessions, two shuffles.
     """
-    parsed = parse_periods(periods).select(
-        "period_id", "start", "end", cal.weekday_count("start", "end").cast("long").alias("weekdays")
-    )
-    windows = parsed.limit(max_periods + 1).collect()
-    if len(windows) > max_periods:
-        raise TooLargeToBroadcast(f"more than {max_periods} report windows")
+    windows, table = _window_table(periods, max_periods)
     if not windows:
         return days.sparkSession.createDataFrame(
             [], "period_id bigint, empid string, empabsent bigint, averagetimeperweek double, averagetimepermonth double"
         )
-    table = F.array(
-        *[
-            F.struct(
-                F.lit(w.period_id).cast("long").alias("period_id"),
-                F.lit(w.start).cast("date").alias("s"),
-                F.lit(w.end).cast("date").alias("e"),
-                F.lit(w.weekdays).cast("long").alias("weekdays"),
-            )
-            for w in windows
-        ]
-    )
     # Each calendar day of any window, with the windows it belongs to: a table
     # bounded by the configuration, size-checked, met by a broadcast hash join
     # that keeps the employee partitioning of the day rows.
@@ -332,23 +316,51 @@ def report_all_periods(days: DataFrame, periods: DataFrame, max_periods: int = 1
     )
 
 
+def _window_table(periods: DataFrame, max_periods: int) -> tuple[list, Column]:
+    """The report windows, size-checked, as rows and as a literal array of structs."""
+    parsed = parse_periods(periods).select(
+        "period_id", "start", "end", cal.weekday_count("start", "end").cast("long").alias("weekdays")
+    )
+    windows = parsed.limit(max_periods + 1).collect()
+    if len(windows) > max_periods:
+        raise TooLargeToBroadcast(f"more than {max_periods} report windows")
+    table = F.array(
+        *[
+            F.struct(
+                F.lit(w.period_id).cast("long").alias("period_id"),
+                F.lit(w.start).cast("date").alias("s"),
+                F.lit(w.end).cast("date").alias("e"),
+                F.lit(w.weekdays).cast("long").alias("weekdays"),
+            )
+            for w in windows
+        ]
+    )
+    return windows, table
+
+
 def roster_absence_by_period(
-    attended_days: DataFrame, employees: DataFrame, periods: DataFrame, max_periods: int = 100_000
+    attended_days: DataFrame, employees: DataFrame, periods: DataFrame, max_periods: int = 10_000
 ) -> DataFrame:
     """Absences per roster employee and window, over weekdays within employment.
 
     ``attended_days`` holds distinct ``(empid, day)`` local login days. Work
     days of a (period, employee) are the weekdays of the period between
-    ``joined_on`` and ``left_on``; only pairs with at least one appear.
+    ``joined_on`` and ``left_on``; only pairs with at least one appear. Each
+    roster row is expanded over the size-checked, inlined window table (no
+    join); attended weekdays meet the windows' weekday calendar in a
+    broadcast join and are then matched to those spans by key.
     """
-    parsed = parse_periods(periods)
-    windows = broadcast_if_small(parsed, max_periods, required=True)
+    windows, table = _window_table(periods, max_periods)
+    if not windows:
+        return employees.sparkSession.createDataFrame(
+            [], "period_id bigint, empid string, expected_days bigint, attended_days bigint, absent_days bigint, attendance_rate double"
+        )
     roster = employees.select("empid", "joined_on", "left_on").where(F.col("empid").isNotNull())
-    lo = F.greatest(F.col("start"), F.col("joined_on"))
-    hi = F.when(F.col("left_on").isNull(), F.col("end")).otherwise(F.least(F.col("end"), F.col("left_on")))
+    per_window = roster.select("empid", "joined_on", "left_on", F.inline(table))
+    lo = F.greatest(F.col("s"), F.col("joined_on"))
+    hi = F.when(F.col("left_on").isNull(), F.col("e")).otherwise(F.least(F.col("e"), F.col("left_on")))
     spans = (
-        roster.join(windows, how="cross")
-        .select("period_id", "empid", lo.alias("lo"), hi.alias("hi"))
+        per_window.select("period_id", "empid", lo.alias("lo"), hi.alias("hi"))
         .withColumn("expected_days", cal.weekday_count("lo", "hi").cast("long"))
         .where(F.col("expected_days") > 0)
     )
