@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from badgeflow.functions import calendar as cal
+from badgeflow.operators.sizing import broadcast_if_small
 from badgeflow.schemas import SESSION_COLUMNS
 
 
@@ -68,16 +69,24 @@ def arrival_second_from_text(texts: DataFrame, text_col: str = "text") -> DataFr
     return texts.withColumn("second_of_day", cal.second_of_day_from_text(text_col))
 
 
+# Rosters up to this many rows are broadcast to per-session lookups, so a
+# shared account with very many sessions never concentrates in one shuffle
+# partition; larger rosters are shuffle-joined and left to adaptive skew-join
+# splitting.
+ROSTER_BROADCAST_ROWS = 2_000_000
+
+
 def _roster_ids(employees: DataFrame) -> DataFrame:
-    return employees.select(F.col("empid").alias("_roster_id")).where(F.col("_roster_id").isNotNull()).distinct()
+    ids = employees.select(F.col("empid").alias("_roster_id")).where(F.col("_roster_id").isNotNull()).distinct()
+    return broadcast_if_small(ids, ROSTER_BROADCAST_ROWS)
 
 
 def validate_sessions(sessions: DataFrame, employees: DataFrame) -> DataFrame:
     """Every session row with ``reason``: the first failed check, or null for a clean row.
 
     Checks in order: ``missing_field``, ``negative_duration``, ``unknown_employee``.
-    The roster lookup is a left join on the id; the roster is one row per
-    employee, so the planner may broadcast it when its measured size allows.
+    The roster lookup is a left join on the id, broadcast after a row count
+    when the roster is within bound.
     """
     joined = sessions.join(_roster_ids(employees), F.col("empId") == F.col("_roster_id"), "left")
     reason = (
@@ -153,9 +162,10 @@ def sessions_outside_employment(
     sessions: DataFrame, employees: DataFrame, tz: str = cal.DEFAULT_TZ
 ) -> DataFrame:
     """Sessions of roster employees whose local login day is before joining or after leaving."""
-    roster = employees.select(
-        F.col("empid").alias("_rid"), "joined_on", "left_on"
-    ).where(F.col("_rid").isNotNull())
+    roster = broadcast_if_small(
+        employees.select(F.col("empid").alias("_rid"), "joined_on", "left_on").where(F.col("_rid").isNotNull()),
+        ROSTER_BROADCAST_ROWS,
+    )
     tagged = sessions.where(F.col("empId").isNotNull() & F.col("loginTime").isNotNull()).withColumn(
         "login_day", cal.local_day("loginTime", tz)
     )
