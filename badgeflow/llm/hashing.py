@@ -40,6 +40,16 @@ def slice_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mixed((sums[ends] - sums[starts]) * powers_to(len(sums))[1][starts])
 
 
+def window_hashes(sums: np.ndarray, width: int) -> np.ndarray:
+    """Hashes of all slices of one width. Not as well mixed as ``slice_hashes``, but faster."""
+    n = len(sums) - width
+    x = (sums[width:] - sums[:n]) * powers_to(len(sums))[1][:n]
+    x ^= x >> np.uint64(32)
+    x *= np.uint64(0x94D049BB133111EB)
+    x ^= x >> np.uint64(29)
+    return x
+
+
 def pack_sorted(hashes: np.ndarray) -> bytes:
     """Ascending 64-bit numbers as differences, byte plane by byte plane, which compresses well."""
     steps = np.diff(hashes, prepend=np.uint64(0))

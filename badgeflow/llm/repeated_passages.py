@@ -13,15 +13,17 @@ more in the sort than the number of ranges.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from badgeflow.llm.hashing import BYTE_VALUES, bucket_edges, pack_sorted, range_of, range_starts, running_sums, slice_hashes, unpack_sorted
+from badgeflow.llm.hashing import BYTE_VALUES, bucket_edges, pack_sorted, range_of, range_starts, running_sums, slice_hashes, unpack_sorted, window_hashes
 
 #: UTF-8 bytes that a range of documents should have.
-RANGE_BYTES = 16 << 20
+RANGE_BYTES = 8 << 20
 
 
 def _least_in_window(values: np.ndarray, width: int) -> np.ndarray:
@@ -43,20 +45,19 @@ class Suffixes:
         """Places and hashes of the leading bytes that hash lowest in some window."""
         if not self.windows:
             return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-        starts = np.arange(len(self.sums) - self.lead)
-        hashes = slice_hashes(self.sums, starts, starts + self.lead)
+        hashes = window_hashes(self.sums, self.lead)
         width = self.depth - self.lead + 1
         least = _least_in_window(hashes, width)
         ends = np.zeros(width - 1, np.uint64)
         chosen = np.flatnonzero(hashes == ~_least_in_window(~np.r_[ends, least, ends], width))
-        return chosen, hashes[chosen]
+        return chosen.astype(np.int32), hashes[chosen]
 
     def windows_over(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Starts and hashes of the full windows that hold the leading bytes at one of the places."""
-        change = np.zeros(self.windows + 1, np.int64)
+        change = np.zeros(self.windows + 1, np.int32)
         np.add.at(change, np.maximum(places - (self.depth - self.lead), 0), 1)
         np.add.at(change, np.minimum(places + 1, self.windows), -1)
-        starts = np.flatnonzero(np.cumsum(change[:-1]) > 0)
+        starts = np.flatnonzero(np.cumsum(change[:-1]) > 0).astype(np.int32)
         return starts, slice_hashes(self.sums, starts, starts + self.depth)
 
 
@@ -65,7 +66,7 @@ def _first_owner(hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np
     distinct, first, index = np.unique(hashes, return_index=True, return_inverse=True)
     last = np.zeros(len(distinct), owners.dtype)
     last[index] = owners  # later entries overwrite
-    return distinct, index, owners[first] if len(first) else owners[:0], last
+    return distinct, index.astype(np.int32), owners[first] if len(first) else owners[:0], last
 
 
 class Range:
@@ -74,9 +75,9 @@ class Range:
     def __init__(self, rows: pd.DataFrame, depth: int):
         self.rows = rows.sort_values("key", na_position="last", kind="stable").reset_index(drop=True)
         keys = self.rows["key"]
-        self.rank = (keys.ne(keys.shift()) & ~(keys.isna() & keys.shift().isna())).cumsum().to_numpy()
-        self.suffixes = [Suffixes(t.encode("utf-8", "surrogatepass"), depth) for t in self.rows["text"].fillna("")]
-        places = [s.leading() for s in self.suffixes]
+        self.rank = (keys.ne(keys.shift()) & ~(keys.isna() & keys.shift().isna())).cumsum().to_numpy(np.int32)
+        self.depth = depth
+        places = [s.leading() for s in self._suffixes()]
         self.places = [p for p, _ in places]
         self.sizes = [len(p) for p in self.places]
         hashes = np.concatenate([h for _, h in places]) if places else np.zeros(0, np.uint64)
@@ -85,10 +86,14 @@ class Range:
         self.leading, self.leading_index, first, last = _first_owner(hashes >> np.uint64(16) << np.uint64(16), owners)
         self.shared_here = first < last
 
+    def _suffixes(self) -> Iterator[Suffixes]:
+        """One document at a time, since the sums take eight bytes for each of the text's."""
+        return (Suffixes((t or "").encode("utf-8", "surrogatepass"), self.depth) for t in self.rows["text"])
+
     def second_pass(self, shared: np.ndarray) -> None:
         """Full windows over leading bytes that more than one document has."""
         kept = (shared | self.shared_here)[self.leading_index]
-        found = [s.windows_over(p[k]) for s, p, k in zip(self.suffixes, self.places, np.split(kept, np.cumsum(self.sizes)[:-1]))]
+        found = [s.windows_over(p[k]) for s, p, k in zip(self._suffixes(), self.places, np.split(kept, np.cumsum(self.sizes)[:-1]))]
         self.starts = [s for s, _ in found]
         counts = [len(s) for s in self.starts]
         self.owners = np.repeat(self.rank, counts)
@@ -164,8 +169,8 @@ def remove_repeated(docs: DataFrame, depth: int = 50, key: str = "doc_id", text:
         earlier = _mask(both[both["level"] == 2])
         gone = earlier[own.full_index] | (own.first[own.full_index] < own.owners) if len(own.full) else np.zeros(0, bool)
         out = []
-        for t, starts, hit in zip(own.rows["text"].fillna(""), own.starts, np.split(gone, own.splits)):
-            data = t.encode("utf-8", "surrogatepass")
+        for t, starts, hit in zip(own.rows["text"], own.starts, np.split(gone, own.splits)):
+            data = (t or "").encode("utf-8", "surrogatepass")
             runs = removed_runs(starts[hit], depth)
             ends = [0, *(e for _, e in runs)]
             kept = b"".join(data[a:b] for a, b in zip(ends, [*(s for s, _ in runs), len(data)]))
@@ -177,7 +182,7 @@ def remove_repeated(docs: DataFrame, depth: int = 50, key: str = "doc_id", text:
 
     packet = "bucket int, part int, data binary"
     answer = "bucket int, part int, size int, data binary"
-    first = dealt.groupBy("part").applyInPandas(leading, packet).groupBy("bucket").applyInPandas(lambda r: _answers(r, False), answer).checkpoint()
+    first = dealt.groupBy("part").applyInPandas(leading, packet).groupBy("bucket").applyInPandas(lambda r: _answers(r, False), answer)
     none = lambda rows, shared: full(rows, shared) if len(rows) else pd.DataFrame(columns=["bucket", "part", "data"])
     second = dealt.groupBy("part").cogroup(first.groupBy("part")).applyInPandas(none, packet).groupBy("bucket").applyInPandas(lambda r: _answers(r, True), answer)
     both = first.withColumn("level", F.lit(1)).unionByName(second.withColumn("level", F.lit(2)))
