@@ -52,6 +52,11 @@ class Suffixes:
         chosen = np.flatnonzero(hashes == ~_least_in_window(~np.r_[ends, least, ends], width))
         return chosen.astype(np.int32), hashes[chosen]
 
+    def whole(self) -> np.uint64:
+        """Hash of the whole text."""
+        end = len(self.sums) - 1
+        return slice_hashes(self.sums, np.array([0]), np.array([end]))[0] ^ np.uint64(end << 1)
+
     def windows_over(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Starts and hashes of the full windows that hold the leading bytes at one of the places."""
         change = np.zeros(self.windows + 1, np.int32)
@@ -77,23 +82,37 @@ class Range:
         keys = self.rows["key"]
         self.rank = (keys.ne(keys.shift()) & ~(keys.isna() & keys.shift().isna())).cumsum().to_numpy(np.int32)
         self.depth = depth
-        places = [s.leading() for s in self._suffixes()]
-        self.places = [p for p, _ in places]
-        self.sizes = [len(p) for p in self.places]
-        hashes = np.concatenate([h for _, h in places]) if places else np.zeros(0, np.uint64)
+        places, hashes, whole = [], [], []
+        for s in self._suffixes():
+            at, found = s.leading()
+            places.append(at)
+            hashes.append(found)
+            whole.append(s.whole())
+        self.places = places
+        self.sizes = [len(p) for p in places]
         # Part of the bits tells leading bytes apart well enough; the second pass is what decides.
-        owners = np.repeat(self.rank, self.sizes)
-        self.leading, self.leading_index, first, last = _first_owner(hashes >> np.uint64(16) << np.uint64(16), owners)
+        # Whole texts are entries too, odd ones, so that copies needn't be taken to full depth.
+        sent = np.concatenate([*hashes, np.zeros(0, np.uint64)]) >> np.uint64(16) << np.uint64(16)
+        owners = np.r_[np.repeat(self.rank, self.sizes), self.rank]
+        sent = np.r_[sent, np.array(whole, np.uint64) | np.uint64(1)]
+        order = np.argsort(owners, kind="stable")
+        index = np.empty(len(sent), np.int32)
+        self.leading, index[order], first, last = _first_owner(sent[order], owners[order])
         self.shared_here = first < last
+        self.leading_index, self.whole_index = index[: len(sent) - len(whole)], index[len(sent) - len(whole) :]
+        self.copied_here = first[self.whole_index] < self.rank
 
     def _suffixes(self) -> Iterator[Suffixes]:
         """One document at a time, since the sums take eight bytes for each of the text's."""
         return (Suffixes((t or "").encode("utf-8", "surrogatepass"), self.depth) for t in self.rows["text"])
 
-    def second_pass(self, shared: np.ndarray) -> None:
-        """Full windows over leading bytes that more than one document has."""
+    def second_pass(self, shared: np.ndarray, earlier: np.ndarray) -> None:
+        """Full windows over leading bytes that more than one document has, but for copies of earlier texts."""
         kept = (shared | self.shared_here)[self.leading_index]
-        found = [s.windows_over(p[k]) for s, p, k in zip(self._suffixes(), self.places, np.split(kept, np.cumsum(self.sizes)[:-1]))]
+        self.copies = self.copied_here | earlier[self.whole_index]
+        none = np.zeros(0, np.int32), np.zeros(0, np.uint64)
+        parts = np.split(kept, np.cumsum(self.sizes)[:-1])
+        found = [none if copy or not k.any() else s.windows_over(p[k]) for s, p, k, copy in zip(self._suffixes(), self.places, parts, self.copies)]
         self.starts = [s for s, _ in found]
         counts = [len(s) for s in self.starts]
         self.owners = np.repeat(self.rank, counts)
@@ -107,25 +126,27 @@ def _packets(part: int, hashes: np.ndarray, buckets: int) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["bucket", "part", "data"])
 
 
-def _answers(rows: pd.DataFrame, only_earlier: bool) -> pd.DataFrame:
-    """For each packet a bit per hash: whether another range (or an earlier one) has it too."""
+def _answers(rows: pd.DataFrame) -> pd.DataFrame:
+    """For each packet two bits per hash: whether another range has it too, and whether an earlier one has."""
     rows = rows.sort_values("part")
     lists = [unpack_sorted(d) for d in rows["data"]]
     hashes = np.concatenate(lists)
     order = np.argsort(hashes, kind="stable")
-    same = hashes[order][1:] == hashes[order][:-1]
-    found = np.zeros(len(hashes), bool)
-    found[order[1:]] = same
-    if not only_earlier:
-        found[order[:-1]] |= same
-    masks = np.split(found, np.cumsum([len(x) for x in lists])[:-1])
-    return pd.DataFrame({"bucket": rows["bucket"], "part": rows["part"], "size": [len(m) for m in masks], "data": [np.packbits(m).tobytes() for m in masks]})
-
-
-def _mask(answers: pd.DataFrame) -> np.ndarray:
+    hashes = hashes[order]
+    same = hashes[1:] == hashes[:-1]
+    earlier = np.zeros(len(hashes), bool)
+    earlier[order[1:]] = same
+    other = earlier.copy()
+    other[order[:-1]] |= same
+    splits = np.cumsum([len(x) for x in lists])[:-1]
+    packed = lambda found: [np.packbits(m).tobytes() for m in np.split(found, splits)]
+    return pd.DataFrame({"bucket": rows["bucket"], "part": rows["part"], "size": [len(x) for x in lists], "other": packed(other), "earlier": packed(earlier)})
+
+
+def _mask(answers: pd.DataFrame, column: str) -> np.ndarray:
     """The bits of all packets of a range, in the order of its hashes."""
     answers = answers.sort_values("bucket")
-    bits = [np.unpackbits(np.frombuffer(d, np.uint8), count=n) for d, n in zip(answers["data"], answers["size"])]
+    bits = [np.unpackbits(np.frombuffer(d, np.uint8), count=n) for d, n in zip(answers[column], answers["size"])]
     return np.concatenate(bits).astype(bool) if bits else np.zeros(0, bool)
 
 
@@ -152,6 +173,7 @@ def remove_repeated(docs: DataFrame, depth: int = 50, key: str = "doc_id", text:
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     if parts is None:
         parts = max(buckets, int((slim.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE_BYTES))
+    buckets = max(buckets, parts)
     dealt = slim.withColumn("part", range_of("key", range_starts(slim, "key", parts)))
     kind = slim.schema[0].dataType.simpleString()
 
@@ -160,18 +182,19 @@ def remove_repeated(docs: DataFrame, depth: int = 50, key: str = "doc_id", text:
 
     def full(rows: pd.DataFrame, shared: pd.DataFrame) -> pd.DataFrame:
         own = Range(rows, depth)
-        own.second_pass(_mask(shared))
+        own.second_pass(_mask(shared, "other"), _mask(shared, "earlier"))
         return _packets(int(rows["part"].iloc[0]), own.full, buckets)
 
     def removed(rows: pd.DataFrame, both: pd.DataFrame) -> pd.DataFrame:
         own = Range(rows, depth)
-        own.second_pass(_mask(both[both["level"] == 1]))
-        earlier = _mask(both[both["level"] == 2])
+        one = both[both["level"] == 1]
+        own.second_pass(_mask(one, "other"), _mask(one, "earlier"))
+        earlier = _mask(both[both["level"] == 2], "earlier")
         gone = earlier[own.full_index] | (own.first[own.full_index] < own.owners) if len(own.full) else np.zeros(0, bool)
         out = []
-        for t, starts, hit in zip(own.rows["text"], own.starts, np.split(gone, own.splits)):
+        for t, starts, hit, copy in zip(own.rows["text"], own.starts, np.split(gone, own.splits), own.copies):
             data = (t or "").encode("utf-8", "surrogatepass")
-            runs = removed_runs(starts[hit], depth)
+            runs = [(0, len(data))] if copy and len(data) >= depth else removed_runs(starts[hit], depth)
             ends = [0, *(e for _, e in runs)]
             kept = b"".join(data[a:b] for a, b in zip(ends, [*(s for s, _ in runs), len(data)]))
             out.append((len(data), [{"start": s, "end": e} for s, e in runs], kept.decode("utf-8", "ignore") if as_text else kept))
@@ -181,10 +204,10 @@ def remove_repeated(docs: DataFrame, depth: int = 50, key: str = "doc_id", text:
         return done
 
     packet = "bucket int, part int, data binary"
-    answer = "bucket int, part int, size int, data binary"
-    first = dealt.groupBy("part").applyInPandas(leading, packet).groupBy("bucket").applyInPandas(lambda r: _answers(r, False), answer)
+    answer = "bucket int, part int, size int, other binary, earlier binary"
+    first = dealt.groupBy("part").applyInPandas(leading, packet).groupBy("bucket").applyInPandas(_answers, answer)
     none = lambda rows, shared: full(rows, shared) if len(rows) else pd.DataFrame(columns=["bucket", "part", "data"])
-    second = dealt.groupBy("part").cogroup(first.groupBy("part")).applyInPandas(none, packet).groupBy("bucket").applyInPandas(lambda r: _answers(r, True), answer)
+    second = dealt.groupBy("part").cogroup(first.groupBy("part")).applyInPandas(none, packet).groupBy("bucket").applyInPandas(_answers, answer)
     both = first.withColumn("level", F.lit(1)).unionByName(second.withColumn("level", F.lit(2)))
     result = dealt.groupBy("part").cogroup(both.groupBy("part")).applyInPandas(removed, f"key {kind}, text_hash long, n_bytes long, spans array<struct<start: int, end: int>>, kept {'string' if as_text else 'binary'}")
     return result.withColumnRenamed("key", key)
