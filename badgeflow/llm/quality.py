@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 GOOD, POOR, ABSTAIN = "+", "-", "0"
 BUCKETS = 1 << 13
 #: Texts from which the scorer is fitted, at most about this many; all texts count for the labellers.
-FIT_TEXTS = 6_000
+FIT_TEXTS = 5_000
 
 SYMBOLS = b"*#$%&|<>{}[]=~^\\_@+"
 #: Function words of the languages in use: English, German, French, Spanish.
@@ -82,7 +82,7 @@ class WordEndings:
         try:
             found = list(map(known.__getitem__, ends))
         except KeyError:
-            for e in {*ends} - known.keys():
+            for e in {e for e in ends if e not in known}:
                 known[e] = 1 + zlib.crc32(e.encode("utf-8", "replace")) % (BUCKETS - 1)
             found = list(map(known.__getitem__, ends))
         return np.array(found + [0] * sum(map(eq, words, words[1:])), np.int32)
@@ -111,7 +111,7 @@ def pattern_posteriors(patterns: dict[str, int], rounds: int = 50) -> dict[str,
     return dict(zip(names, good.tolist()))
 
 
-def fit_linear(rows: list[np.ndarray], targets: np.ndarray, rounds: int = 300, rate: float = 1.0, decay: float = 1e-5) -> tuple[np.ndarray, float]:
+def fit_linear(rows: list[np.ndarray], targets: np.ndarray, rounds: int = 150, rate: float = 1.0, decay: float = 1e-5) -> tuple[np.ndarray, float]:
     """Weights and bias of a logistic scorer on shares of hash buckets, by AdaGrad."""
     weights, bias = np.zeros(BUCKETS), 0.0
     sizes = np.array([max(len(r), 1) for r in rows])

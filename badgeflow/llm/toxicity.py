@@ -20,10 +20,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from badgeflow.llm.hashing import mixed
+
 WORD = re.compile(r"\w+")
-BUCKETS = 1 << 17
+BUCKETS = 1 << 20
 #: Labelled documents of each kind that the model is fitted on, at most.
-FIT_DOCUMENTS = 2_500
+FIT_DOCUMENTS = 2_000
 #: Tokens in a training sequence.
 SEQUENCE = 40
 #: Words whose scores a worker keeps.
@@ -42,6 +44,21 @@ def bucket(feature: str) -> int:
     return zlib.crc32(feature.encode("utf-8", "replace")) % BUCKETS
 
 
+def without_copies(docs: list[list[str]]) -> list[list[str]]:
+    """Leaves out documents that share one of four least hashes of word pairs with an earlier one.
+
+    Else the rare words of a text that was copied often would look like marks of its kind.
+    """
+    kept, seen = [], set()
+    for words in docs:
+        pairs = np.array([zlib.crc32(f"{a} {b}".encode("utf-8", "replace")) for a, b in {*zip(words, words[1:])}], np.uint64)
+        least = {(k, int(mixed(pairs + np.uint64(k << 40)).min())) for k in range(4)} if len(pairs) else {(0, " ".join(words))}
+        if seen.isdisjoint(least):
+            kept.append(words)
+        seen |= least
+    return kept
+
+
 def marking_features(toxic: list[list[str]], clean: list[list[str]]) -> set[str]:
     """Features at least thirty times as common in toxic documents, by more than chance.
 
@@ -81,7 +98,7 @@ class Chain:
         except KeyError:
             if len(known) > CACHE_WORDS:
                 known.clear()
-            for w in {*words} - known.keys():
+            for w in {w for w in words if w not in known}:
                 known[w] = float(sum(self.weights[bucket(f)] for f in features(w)) + self.weights[BUCKETS])
             found = list(map(known.__getitem__, words))
         return np.array(found)
@@ -177,16 +194,29 @@ def fit_toxicity(labelled: DataFrame, fit_documents: int = FIT_DOCUMENTS) -> tup
     for kind in (1, 0):
         own = labelled.where((F.col("toxic") == kind) & F.col("text").isNotNull()).select("text").distinct()
         rows[kind] = [WORD.findall(r[0]) for r in own.orderBy(F.xxhash64("text"), "text").limit(fit_documents).collect()]
+    return fit_on(rows)
+
+
+def fit_on(rows: dict[int, list[list[str]]]) -> tuple[Chain, np.ndarray]:
+    """Like ``fit_toxicity``, from the words of toxic (1) and clean (0) texts.
+
+    The chain is fitted twice: the second time also on those parts of clean texts in which
+    the first saw something.
+    """
+    rows = {kind: without_copies(docs) for kind, docs in rows.items()}
     marks = marking_features(rows[1], rows[0])
-    sequences = []
-    for kind, docs in rows.items():
-        for words in docs:
-            labels = [int(kind and any(f in marks for f in features(w))) for w in words]
-            parts = [(words[i : i + SEQUENCE], labels[i : i + SEQUENCE]) for i in range(0, len(words), SEQUENCE)]
-            sequences += [p for p in parts if any(p[1])][:8] + parts[:2]
-    chain = fit_chain(sequences)
     both = rows[1] + rows[0]
-    x = np.array([(*document_features(m), 1.0) for m in text_marginals(chain, both)] or np.zeros((0, 3)))
+    labels = [[int(kind and not marks.isdisjoint(features(w))) for w in words] for kind in (1, 0) for words in rows[kind]]
+    parts = lambda k, wanted: [(both[k][i : i + SEQUENCE], labels[k][i : i + SEQUENCE]) for i in range(0, len(both[k]), SEQUENCE) if wanted[i : i + SEQUENCE].any()]
+    first = [(words[:SEQUENCE], own[:SEQUENCE]) for words, own in zip(both, labels) if words]
+    sequences = first + [p for k in range(len(rows[1])) for p in parts(k, np.array(labels[k], bool))[:6]]
+    chain = fit_chain(sequences)
+    found = text_marginals(chain, both)
+    seen = [p for k in range(len(rows[1]), len(both)) for p in parts(k, found[k] > 0.1)]
+    if seen:
+        chain = fit_chain(sequences + seen)
+        found = text_marginals(chain, both)
+    x = np.array([(*document_features(m), 1.0) for m in found] or np.zeros((0, 3)))
     y = np.r_[np.ones(len(rows[1])), np.zeros(len(rows[0]))]
     blend = np.array([4.0, 1.0, -3.0])
     for _ in range(400 if len(y) else 0):
