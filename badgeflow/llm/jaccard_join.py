@@ -22,7 +22,7 @@ from badgeflow.llm.hashing import BYTE_VALUES, bucket_edges, mixed, running_sums
 from badgeflow.runtime import checkpoint_root
 
 #: Sets searched together in one task; larger blocks are cut.
-PIECE = 1_500
+PIECE = 3_000
 #: A list counts as long if it has so many times the entries of the query's middle list.
 LONG = 8
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -200,28 +200,38 @@ def jaccard_classes(docs: DataFrame, shingle: int = 5, percent: int = 80, key: s
     nodes = slim.mapInArrow(sized, f"key {kind}, node long, n_shingles long").checkpoint()
 
     blocks = connected(candidate_links(slim, shingle, percent, buckets)).checkpoint()
-    pieces = blocks.groupBy("component").count().withColumn("pieces", F.ceil(F.col("count") / PIECE)).drop("count")
-    small = max(1, blocks.count() // PIECE)
+    # Only sets of like size can link, so a block is searched by size class, as in segment_hashes.
+    one_each = nodes.where("node is not null").groupBy("node").agg(F.min("key").alias("key"), F.first("n_shingles").alias("n"))
+    starts = F.array(*(F.lit(int(c)) for c in CLASSES))
+    own = F.size(F.filter(starts, lambda c: c <= F.col("n")))
+    later = F.floor(F.col("n") * 100 / percent) >= F.element_at(starts, own + 1)
+    classes = F.when(later, F.array(own, own + 1)).otherwise(F.array(own))
+    spread = blocks.join(one_each, "node").select("node", "key", own.alias("own"), "component", F.explode(classes).alias("class"))
+    spread = spread.select("node", "key", (F.col("own") == F.col("class")).alias("home"), F.xxhash64("component", "class").alias("block")).checkpoint()
+    pieces = spread.groupBy("block").agg(F.count("*").alias("n"), F.max("home").alias("home")).where("n > 1 and home").select("block", F.ceil(F.col("n") / PIECE).alias("pieces"))
+    small = max(1, spread.count() // PIECE)
     lone = F.col("pieces") == 1
-    piece = F.pmod(F.xxhash64("node"), F.col("pieces")).cast("int")
-    placed = blocks.join(pieces, "component").withColumn("piece", piece)
+    placed = spread.join(pieces, "block").withColumn("piece", F.pmod(F.xxhash64("node"), F.col("pieces")).cast("int"))
     meets = F.transform(F.sequence(F.lit(0), (F.col("pieces") - 1).cast("int")), lambda j: F.struct(F.least("piece", j).alias("i"), F.greatest("piece", j).alias("j")))
-    placed = placed.select("node", "piece", F.when(lone, F.pmod(F.xxhash64("component"), F.lit(small))).otherwise(F.col("component")).alias("block"), lone.alias("lone"), F.explode(meets).alias("meets"))
-    one_each = nodes.where("node is not null").groupBy("node").agg(F.min("key").alias("key"))
-    wanted = placed.join(one_each, "node").groupBy("key", "node").agg(F.collect_list(F.struct("lone", "block", "meets", "piece")).alias("places"))
-    gathered = slim.join(wanted, "key").select("node", "text", F.explode("places").alias("place")).select("node", "text", "place.*").select("node", "text", "lone", "block", "piece", "meets.i", "meets.j")
+    placed = placed.select("node", "key", "home", "piece", "block", F.when(lone, F.pmod("block", F.lit(small))).otherwise(F.col("block")).alias("task"), lone.alias("lone"), F.explode(meets).alias("meets"))
+    wanted = placed.groupBy("key", "node").agg(F.collect_list(F.struct("lone", "task", "block", "home", "piece", "meets")).alias("places"))
+    gathered = slim.join(wanted, "key").select("node", "text", F.explode("places").alias("place")).select("node", "text", "place.*").select("node", "text", "lone", "task", "block", "home", "piece", "meets.i", "meets.j")
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop_duplicates("node") if rows["node"].duplicated().any() else rows
-        sets = [shingles(t, shingle) for t in rows["text"]]
-        node, piece = rows["node"].to_numpy(), rows["piece"].to_numpy()
-        right = np.array([len(s) > 0 and node_of(s) == n for s, n in zip(sets, node)], bool)  # a repeated key may have other texts
-        sets, node, piece = [s for s, ok in zip(sets, right) if ok], node[right], piece[right]
-        if not len(node):
-            return pd.DataFrame({"a": [], "b": [], "n_links": []})
+        rows = rows.drop_duplicates(["node", "block"])
+        members = {n: shingles(t, shingle) for n, t in zip(rows["node"], rows["text"])}
+        right = {n for n, s in members.items() if len(s) and node_of(s) == n}  # a repeated key may have other texts
+        out = [searched(own, members) for _, own in rows[rows["node"].isin(right)].groupby("block") if len(own) > 1]
+        return pd.concat(out) if out else pd.DataFrame({"a": [], "b": [], "n_links": []})
+
+    def searched(rows: pd.DataFrame, members: dict[int, np.ndarray]) -> pd.DataFrame:
+        node, piece, home = (rows[c].to_numpy() for c in ("node", "piece", "home"))
         label, links = np.arange(len(node)), np.zeros(len(node), np.int64)
         i, j = rows["i"].iloc[0], rows["j"].iloc[0]
-        for q, linked in t_occurrence(sets, piece == i, piece == j, percent):
+        for q, linked in t_occurrence([members[n] for n in node], piece == i, piece == j, percent):
+            linked = linked[home[q] | home[linked]]  # two guests meet at home
+            if not len(linked):
+                continue
             links[q] += len(linked)
             links[linked] += 1
             apart = np.unique(label[np.r_[q, linked]])
@@ -230,7 +240,7 @@ def jaccard_classes(docs: DataFrame, shingle: int = 5, percent: int = 80, key: s
         kept = links > 0
         return pd.DataFrame({"a": node[kept], "b": node[label[kept]], "n_links": links[kept]})
 
-    found = gathered.groupBy("lone", "block", "i", "j").applyInPandas(search, "a long, b long, n_links long").checkpoint()
+    found = gathered.groupBy("lone", "task", "i", "j").applyInPandas(search, "a long, b long, n_links long").checkpoint()
     classes = connected(found.select("a", "b"))
     links = found.groupBy(F.col("a").alias("node")).agg(F.sum("n_links").alias("n_links"))
     named = nodes.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
