@@ -63,8 +63,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """
     held_out = lambda key: F.crc32(F.col(key).cast("string")) % 5 == 0
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    labels = _table(spark, folder, "labels").where("toxic is not null").where(~held_out("doc_id")).select("doc_id", "toxic").distinct()
-    scored = score_toxicity(docs, docs.join(labels, "doc_id").select("text", "toxic"))
+    labels = _table(spark, folder, "labels").where("toxic is not null").where(~held_out("doc_id")).select("doc_id", "toxic")
+    scored = score_toxicity(docs, labels)
     return scored.select("doc_id", F.coalesce(held_out("doc_id"), F.lit(False)).alias("held_out"), "score", "predicted", "spans")
 
 

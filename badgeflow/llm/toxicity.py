@@ -184,16 +184,17 @@ def text_marginals(chain: Chain, texts: list[list[str]]) -> list[np.ndarray]:
     return out
 
 
-def fit_toxicity(labelled: DataFrame, fit_documents: int = FIT_DOCUMENTS) -> tuple[Chain, np.ndarray]:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", fit_documents: int = FIT_DOCUMENTS) -> tuple[Chain, np.ndarray]:
     """The chain and the weights that turn its marginals into a document score.
 
-    ``labelled`` has text and toxic (0 or 1; other rows are ignored). Up to ``fit_documents``
-    of each kind are used, chosen by a hash of the text.
+    ``labels`` has the key and toxic (0 or 1; other rows are ignored). Up to ``fit_documents``
+    of each kind are used, chosen by a hash of the key.
     """
     rows = {}
     for kind in (1, 0):
-        own = labelled.where((F.col("toxic") == kind) & F.col("text").isNotNull()).select("text").distinct()
-        rows[kind] = [WORD.findall(r[0]) for r in own.orderBy(F.xxhash64("text"), "text").limit(fit_documents).collect()]
+        chosen = labels.where(F.col("toxic") == kind).select(key).distinct().orderBy(F.xxhash64(key), key).limit(fit_documents)
+        found = docs.join(F.broadcast(chosen), key).where(F.col(text).isNotNull()).select(text).collect()
+        rows[kind] = [WORD.findall(t) for t in sorted({r[0] for r in found})]
     return fit_on(rows)
 
 
@@ -225,7 +226,7 @@ def fit_on(rows: dict[int, list[list[str]]]) -> tuple[Chain, np.ndarray]:
     return chain, blend
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame, key: str = "doc_id", text: str = "text", carry: tuple[Column, ...] = (), fit_documents: int = FIT_DOCUMENTS) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", carry: tuple[Column, ...] = (), fit_documents: int = FIT_DOCUMENTS) -> DataFrame:
     """Per document ``score`` (0 to 1), ``predicted`` (1 from 0.5) and ``spans`` of toxic words.
 
     Spans are code point offsets (start, end) of runs of tokens whose marginal is over one
@@ -233,7 +234,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, key: str = "doc_id", te
     ``carry`` are further columns to keep. Only the text enters the score.
     """
     spark = docs.sparkSession
-    model = spark.sparkContext.broadcast(fit_toxicity(labelled, fit_documents))
+    model = spark.sparkContext.broadcast(fit_toxicity(docs, labels, key, text, fit_documents))
     slim = docs.select(F.col(key), *carry, F.col(text).alias("_text"))
     names = slim.columns[:-1]
     last = len(names)
