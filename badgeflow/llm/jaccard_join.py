@@ -21,8 +21,8 @@ from badgeflow.llm.components import connected
 from badgeflow.llm.hashing import BYTE_VALUES, bucket_edges, mixed, running_sums, slice_hashes
 from badgeflow.runtime import checkpoint_root
 
-#: Sets searched together in one task; larger blocks are cut.
-PIECE = 3_000
+#: Shingles of sets searched together in one task; larger blocks are cut.
+PIECE = 1_500_000
 #: A list counts as long if it has so many times the entries of the query's middle list.
 LONG = 8
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -206,10 +206,10 @@ def jaccard_classes(docs: DataFrame, shingle: int = 5, percent: int = 80, key: s
     own = F.size(F.filter(starts, lambda c: c <= F.col("n")))
     later = F.floor(F.col("n") * 100 / percent) >= F.element_at(starts, own + 1)
     classes = F.when(later, F.array(own, own + 1)).otherwise(F.array(own))
-    spread = blocks.join(one_each, "node").select("node", "key", own.alias("own"), "component", F.explode(classes).alias("class"))
-    spread = spread.select("node", "key", (F.col("own") == F.col("class")).alias("home"), F.xxhash64("component", "class").alias("block")).checkpoint()
-    pieces = spread.groupBy("block").agg(F.count("*").alias("n"), F.max("home").alias("home")).where("n > 1 and home").select("block", F.ceil(F.col("n") / PIECE).alias("pieces"))
-    small = max(1, spread.count() // PIECE)
+    spread = blocks.join(one_each, "node").select("node", "key", "n", own.alias("own"), "component", F.explode(classes).alias("class"))
+    spread = spread.select("node", "key", "n", (F.col("own") == F.col("class")).alias("home"), F.xxhash64("component", "class").alias("block")).checkpoint()
+    pieces = spread.groupBy("block").agg(F.count("*").alias("sets"), F.sum("n").alias("n"), F.max("home").alias("home")).where("sets > 1 and home").select("block", F.ceil(F.col("n") / PIECE).alias("pieces"))
+    small = 1 + (spread.agg(F.sum("n")).first()[0] or 0) // PIECE
     lone = F.col("pieces") == 1
     placed = spread.join(pieces, "block").withColumn("piece", F.pmod(F.xxhash64("node"), F.col("pieces")).cast("int"))
     meets = F.transform(F.sequence(F.lit(0), (F.col("pieces") - 1).cast("int")), lambda j: F.struct(F.least("piece", j).alias("i"), F.greatest("piece", j).alias("j")))
