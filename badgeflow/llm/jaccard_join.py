@@ -25,6 +25,8 @@ from badgeflow.runtime import checkpoint_root
 PIECE = 1_500_000
 #: A list counts as long if it has so many times the entries of the query's middle list.
 LONG = 8
+#: Members of a segment that counts, where a set has many.
+LEAST = 4
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -69,7 +71,10 @@ def segment_hashes(members: np.ndarray, percent: int) -> np.ndarray:
 
     If percent/100 of the union is common, at most (100 - percent) / percent of the smaller
     set's size are in one set only. Sets near the end of a size class are also dealt out
-    as the next class is. Few segments may be empty, so small sets are dealt several times.
+    as the next class is. Where there are many segments, those of under ``LEAST`` members are
+    left out, since a line that many documents share fills them alone; smaller sets are dealt
+    several times, so that two sets just at the limit miss each other with a chance of about
+    one in a hundred thousand, and likelier ones never in practice.
     """
     n = len(members)
     own = int(np.searchsorted(CLASSES, n, "right")) - 1
@@ -78,12 +83,13 @@ def segment_hashes(members: np.ndarray, percent: int) -> np.ndarray:
         if c > own and n * 100 // percent < CLASSES[c]:
             break
         parts = int((CLASSES[c + 1] - 1) * (100 - percent) // percent) + 1
-        for turn in range(0 if parts == 1 else 4 if parts <= 8 else 2 if parts <= 16 else 1):
+        for turn in range(0 if parts == 1 else 4 if parts <= 32 else 2 if parts <= 64 else 1):
             place = mixed(members + np.uint64(turn + 1)) % np.uint64(parts)
             order = np.argsort(place, kind="stable")
             seg, first = np.unique(place[order], return_index=True)
             sums = np.add.reduceat(mixed(members[order]), first)
-            out.append(mixed(sums + mixed(seg + np.uint64(c << 32) + np.uint64(turn << 56))))
+            hashes = mixed(sums + mixed(seg + np.uint64(c << 32) + np.uint64(turn << 56)))
+            out.append(hashes[np.diff(first, append=n) >= LEAST] if parts > 16 else hashes)
     return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
 
