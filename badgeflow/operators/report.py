@@ -10,6 +10,7 @@ distinct-day counting needs no separate distinct aggregation.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -250,7 +251,22 @@ def period_weekdays(periods: DataFrame) -> DataFrame:
     return p.select("period_id", F.explode(cal.weekdays_between("start", "end")).alias("day"))
 
 
+def _in_blocks(periods: DataFrame, max_periods: int, one) -> DataFrame:
+    """``one`` applied to all report windows, or to blocks of them if there are more than ``max_periods``."""
+    count = periods.count()
+    if count <= max_periods:
+        return one(periods)
+    blocks = -(-2 * count // max_periods)
+    block = F.pmod(F.xxhash64("period_id", "start_day", "end_day"), F.lit(blocks))
+    return reduce(DataFrame.unionByName, [one(periods.where(block == k)) for k in range(blocks)])
+
+
 def report_all_periods(days: DataFrame, periods: DataFrame, max_periods: int = 10_000) -> DataFrame:
+    """The report for all windows; more than ``max_periods`` are taken in blocks."""
+    return _in_blocks(periods, max_periods, lambda some: _report_periods(days, some, max_periods))
+
+
+def _report_periods(days: DataFrame, periods: DataFrame, max_periods: int) -> DataFrame:
     """The report for every configured window at once: one row per (period, employee).
 
     Day rows, partitioned once by employee, find their windows through a
@@ -341,6 +357,11 @@ def _window_table(periods: DataFrame, max_periods: int) -> tuple[list, Column]:
 def roster_absence_by_period(
     attended_days: DataFrame, employees: DataFrame, periods: DataFrame, max_periods: int = 10_000
 ) -> DataFrame:
+    """Absences for all windows; more than ``max_periods`` are taken in blocks."""
+    return _in_blocks(periods, max_periods, lambda some: _roster_absence(attended_days, employees, some, max_periods))
+
+
+def _roster_absence(attended_days: DataFrame, employees: DataFrame, periods: DataFrame, max_periods: int) -> DataFrame:
     """Absences per roster employee and window, over weekdays within employment.
 
     ``attended_days`` holds distinct ``(empid, day)`` local login days. Work
