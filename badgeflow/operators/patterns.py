@@ -78,8 +78,9 @@ def absence_forecast(
 
     The attendance rate is attended weekdays over employed weekdays, blended
     from the last ``recent_days`` before the window and the whole history up to
-    it. Forecast absences = workdays in the window within employment x
-    (1 - rate). Employees with no employed weekday in the window are left out.
+    it. Who was not employed on any weekday before the window gets the rate of
+    the whole office. Forecast absences = workdays in the window within employment
+    x (1 - rate). Employees with no employed weekday in the window are left out.
     """
     ws, we = F.lit(window_start), F.lit(window_end)
     recent_from = F.lit(window_start - dt.timedelta(days=recent_days))
@@ -105,9 +106,9 @@ def absence_forecast(
 
     base = roster.join(counts, "empid", "left")
     history_start = F.coalesce(F.greatest(F.col("_first"), F.col("joined_on")), F.col("joined_on"))
-    rate_all = F.try_divide(
-        F.coalesce(F.col("_att_all"), F.lit(0)).cast("double"), employed_weekdays(history_start, history_end)
-    )
+    attended, possible = F.coalesce(F.col("_att_all"), F.lit(0)).cast("double"), employed_weekdays(history_start, history_end)
+    rate_all = F.try_divide(attended, possible)
+    office_rate = base.agg(F.try_divide(F.sum(attended), F.sum(possible))).scalar()
     rate_recent = F.try_divide(
         F.coalesce(F.col("_att_recent"), F.lit(0)).cast("double"),
         employed_weekdays(F.greatest(recent_from, history_start), history_end),
@@ -115,7 +116,7 @@ def absence_forecast(
     blended = F.when(rate_recent.isNull(), rate_all).otherwise(
         F.lit(recent_weight) * rate_recent + F.lit(1 - recent_weight) * F.coalesce(rate_all, rate_recent)
     )
-    rate = F.least(F.lit(1.0), F.coalesce(blended, F.lit(0.0)))
+    rate = F.least(F.lit(1.0), F.coalesce(blended, office_rate, F.lit(0.0)))
     workdays = employed_weekdays(ws, we)
     return (
         base.select(

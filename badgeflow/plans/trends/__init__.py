@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,8 +86,9 @@ def arrival_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def absence_forecast(spark: SparkSession, root: str) -> DataFrame:
-    """Forecast absent weekdays in the month after the last login day in the data."""
+    """Forecast absent weekdays in the month after the last login day in the data; none without sessions."""
     days = _days(spark, root)
     last_day = days.agg(F.max("day").alias("d")).first()["d"]
-    start, end = patterns.next_month_window(last_day)
-    return patterns.absence_forecast(days, read_table(spark, root, "employees"), start, end)
+    employees = read_table(spark, root, "employees")
+    start, end = patterns.next_month_window(last_day or dt.date(1970, 1, 1))
+    return patterns.absence_forecast(days, employees if last_day else employees.limit(0), start, end)
