@@ -8,17 +8,21 @@ These jobs return the rows the corresponding writers in
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from badgeflow.functions.calendar import DEFAULT_TZ
 from badgeflow.operators import merge, report, rollups, synthetic
 from badgeflow.operators.merge import merged_summary, refreshed_summary
 from badgeflow.runtime import scratch_path
-from badgeflow.schemas import SESSION_COLUMNS
+from badgeflow.schemas import SESSION_COLUMNS, SUMMARY_COLUMNS
 from badgeflow.sources import landing
 from badgeflow.sources.csv_sessions import read_sessions_csv, write_sessions_csv
 from badgeflow.sources.incremental import ResumableSessionIngest
-from badgeflow.sources.tables import read_table
+from badgeflow.sources.files import read_summary_json, summary_sql
+from badgeflow.sources.tables import export_json_lines, read_table
 
 
 # --- registered jobs -------------------------------------------------------------
@@ -60,6 +64,35 @@ def export_sessions_csv(spark: SparkSession, root: str) -> DataFrame:
     return read_sessions_csv(spark, target)
 
 
+def export_summary_json(spark: SparkSession, root: str) -> DataFrame:
+    """The stored summary written as JSON lines, as other sites load it, and read back by name."""
+    target = scratch_path(spark, "summary-json")
+    export_json_lines(read_table(spark, root, "office_summary").select(*SUMMARY_COLUMNS), target)
+    return read_summary_json(spark, target)
+
+
+#: What the attendance report asks of the summary view: days attended and average times.
+REPORT_STATEMENTS = {
+    "absent": "select empid, count(*) from time_in_office where date like '%-%-%' group by empid",
+    "averagetimepermonth": "select empid, avg(timeinoffice) from time_in_office where date like '____-__m' group by empid",
+    "averagetimeperweek": "select empid, avg(timeinoffice) from time_in_office where date like '%-% %w' group by empid",
+}
+
+
+def summary_statements(spark: SparkSession, root: str, statements: dict[str, str] | None = None) -> DataFrame:
+    """Answers of named SQL statements over the view ``time_in_office``: ``statement, empid, value``.
+
+    Each statement gives an employee id and a number. The view holds the stored summary in
+    its intended layout.
+    """
+    summary = report.repair_summary_layout(read_table(spark, root, "office_summary"))
+    answers = [
+        summary_sql(summary, text).toDF("empid", "value").select(F.lit(name).alias("statement"), "empid", F.col("value").cast("double"))
+        for name, text in (statements or REPORT_STATEMENTS).items()
+    ]
+    return reduce(DataFrame.unionByName, answers)
+
+
 def generate_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Synthetic sessions for every roster employee over the legacy calendar."""
     return synthetic.generate_sessions(read_table(spark, root, "employees"))

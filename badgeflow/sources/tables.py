@@ -72,5 +72,5 @@ def write_if_absent(df: DataFrame, path: str, fmt: str = "parquet", **options) -
 
 
 def export_json_lines(df: DataFrame, path: str) -> None:
-    """Export result rows as JSON lines (one object per row) to a new folder."""
-    df.write.mode("errorifexists").json(path)
+    """Export result rows as JSON lines (one object per row, nulls included) to a new folder."""
+    df.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
