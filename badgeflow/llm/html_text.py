@@ -1,9 +1,10 @@
 """The main text of web pages, without what a site repeats on its pages.
 
-Each page is read into a tree of elements. Subtrees are hashed and counted per host;
-one that recurs on many pages with different articles belongs to the site's template
-and is deleted. Elements whose name, class or role says that they are navigation,
-adverts, forms, comments and the like go too. What is left is put out block by block.
+Each page is read into a tree of elements. If it has one article, that is its text, with
+all that the author repeats. Elsewhere subtrees are hashed and counted per host; one that
+recurs on a good part of the host's different pages belongs to the site's template and is
+deleted. Elements whose name, class or role says that they are navigation, adverts, forms,
+comments and the like go too. What is left is put out block by block.
 """
 
 from __future__ import annotations
@@ -13,12 +14,23 @@ import re
 from collections.abc import Iterator
 from hashlib import blake2b
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Different articles beside which a subtree must stand on a host to count as template.
-TEMPLATE_PAGES = 5
+from badgeflow.llm.hashing import mixed
+from badgeflow.llm.jaccard_join import shingles
+from badgeflow.runtime import checkpoint_root
+
+#: Different pages of a host on which a subtree must stand to count as template, and their share of all.
+TEMPLATE_PAGES, TEMPLATE_SHARE = 5, 0.25
+#: Share of a page's words in blocks that no other page has, not even edited, from which it is a different page.
+NEW_SHARE = 0.1
+#: Least hashes of a block's three-word runs; an edited block keeps one of them at least.
+SKETCHES = 4
+#: Tables up to this many rows are broadcast, so pages needn't be shuffled.
+BROADCAST_ROWS = 100_000
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>"
@@ -26,6 +38,7 @@ MARKUP = re.compile(
     r"|<(?P<end>/?)(?P<name>[a-zA-Z][a-zA-Z0-9:-]*)(?P<attributes>(?:\"[^\"]*\"|'[^']*'|[^'\">])*)>",
     re.S | re.I,
 )
+ARTICLE = re.compile(r"<article(?![a-zA-Z0-9:-])", re.I)
 ATTRIBUTE = re.compile(r"""(class|id|role|hidden|aria-hidden|style)\s*(?:=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = frozenset(
@@ -37,6 +50,8 @@ BLOCKS = frozenset(
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 #: Elements beyond which nothing is closed for them.
 SCOPES = frozenset("ul ol dl table article main body html section div td th".split())
+#: Elements of running text. Inside the main element they are the author's even if they recur.
+PROSE = frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote li td th tr dd dt caption figcaption article main".split())
 NOT_TEXT = frozenset("head nav footer aside form button menu dialog input label".split())
 NOT_TEXT_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert alertdialog menu menubar toolbar".split())
 NOT_TEXT_CLASS = re.compile(
@@ -140,20 +155,48 @@ def main_element(root: Element) -> Element:
     return root
 
 
-def template_candidates(root: Element) -> tuple[bytes, set[bytes]]:
-    """The digest of the main element, and those of subtrees that may be template.
+def has_one_article(page: str) -> bool:
+    """Whether ``main_element`` finds an article, without reading on behind the last one."""
+    last = max((m.start() for m in ARTICLE.finditer(page)), default=-1)
+    count = 0
+    for m in MARKUP.finditer(page):
+        if m.start() > last:
+            break
+        count += m["name"] is not None and not m["end"] and m["name"].lower() == "article"
+    return count == 1
+
+
+def template_candidates(root: Element, main: Element) -> list[Element]:
+    """The subtrees that are template if they recur: none in an article, no running text in a main element.
 
-    Within an article, headings and paragraphs are the author's even if they recur.
+    Elements within a line, such as the 2 of H2O, are part of its text and only go with it.
     """
-    main = main_element(root)
-    inside = set(map(id, _walk(main))) if main is not root else set()
-    prose = frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote li td th tr dd dt b i em strong a span br code article main".split())
-    around = {id(root), id(main)}
-    return main.digest, {e.digest for e in _walk(root) if not e.dropped and id(e) not in around and e.name not in ("body", "html") and not (id(e) in inside and e.name in prose)}
+    out = []
+    todo = [(root, False, False)]
+    while todo:
+        e, inside, in_line = todo.pop()
+        inside = inside or e is main is not root
+        if e.dropped or inside and main.name == "article":
+            continue
+        in_line = in_line or e.name in PROSE - {"article", "main"} or any(isinstance(p, str) and p.strip() for p in e.parts)
+        for p in e.parts:
+            if isinstance(p, Element):
+                if p is not main and not p.dropped and p.name not in ("body", "html") and (p.name in BLOCKS or not in_line and not inside) and not (inside and p.name in PROSE):
+                    out.append(p)
+                todo.append((p, inside, in_line and p.name not in BLOCKS))
+    return out
 
 
-def text_of(root: Element, template: set[bytes]) -> str:
-    """The blocks of the main element, without deleted subtrees, two line feeds between them."""
+def block_sketches(text: str) -> Iterator[tuple[int, list[int]]]:
+    """For each block of a text the number of its words and ``SKETCHES`` hashes; edited blocks share some."""
+    for block in text.split("\n\n"):
+        members = shingles(block, 3)
+        if len(members):
+            yield block.count(" ") + 1, [int(mixed(members + np.uint64(k)).min().astype(np.int64)) for k in range(SKETCHES)]
+
+
+def text_of(main: Element) -> str:
+    """The blocks of an element, without dropped subtrees, two line feeds between them."""
     blocks: list[str] = []
     run: list[str] = []
 
@@ -163,7 +206,7 @@ def text_of(root: Element, template: set[bytes]) -> str:
             blocks.append(text)
         run.clear()
 
-    todo: list = [main_element(root)]
+    todo: list = [main]
     while todo:
         p = todo.pop()
         if p is None:
@@ -172,7 +215,7 @@ def text_of(root: Element, template: set[bytes]) -> str:
             run.append(p)
         elif p.name == "br":
             run.append(" ")
-        elif not p.dropped and p.digest not in template:
+        elif not p.dropped:
             if p.name in BLOCKS:
                 close()
                 todo.append(None)
@@ -184,37 +227,72 @@ def text_of(root: Element, template: set[bytes]) -> str:
 def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", page: str = "html", template_pages: int = TEMPLATE_PAGES) -> DataFrame:
     """``key``, ``url``, ``text``, ``n_chars``: the main text of each page.
 
-    A subtree is a template's if it stands beside ``template_pages`` different articles of one
-    host. Null or empty pages give an empty text; a null url counts as a host of its own.
-    Repeated rows give repeated rows.
+    A subtree outside articles is a template's if it stands on ``template_pages`` different pages
+    of one host and on ``TEMPLATE_SHARE`` of all its different pages; edited copies of a page count
+    once. Null or empty pages give an empty text; a null url counts as a host of its own. Repeated
+    rows give repeated rows.
     """
+    checkpoint_root(pages.sparkSession)
     host = F.coalesce(F.regexp_extract(F.lower(url), r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/@]*@)?([^/:?#]+)", 1), F.lit(""))
     slim = pages.select(F.col(key), F.col(url).alias("url"), host.alias("host"), F.coalesce(F.col(page), F.lit("")).alias("html"))
     slim = slim.withColumn("content", F.xxhash64("host", "html"))
 
-    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def without_article(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hosts = {h for h, p in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()) if p and not has_one_article(p)}
+            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string())], ["host"])
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
             for h, content, p in zip(*(batch.column(i).to_pylist() for i in range(3))):
                 root = parse(p)
                 hash_subtrees(root)
-                article, found = template_candidates(root)
-                out += [(h, content, int.from_bytes(article, "big", signed=True), int.from_bytes(d, "big", signed=True)) for d in found]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out) if out else ((),) * 4, (pa.string(), pa.int64(), pa.int64(), pa.int64()))], ["host", "content", "article", "subtree"])
-
-    found = slim.select("host", "content", "html").mapInArrow(candidates, "host string, content long, article long, subtree long")
-    template = found.groupBy("host", "subtree", "article").agg(F.lit(1)).groupBy("host", "subtree").count().where(F.col("count") >= template_pages)
-    deleted = found.join(template, ["host", "subtree"]).groupBy("content").agg(F.collect_set("subtree").alias("template"))
+                main = main_element(root)
+                for d in {e.digest for e in template_candidates(root, main)}:
+                    out.append((h, content, main.name != "article", None, None, None, int.from_bytes(d, "big", signed=True)))
+                for block, (words, sketches) in enumerate(block_sketches(text_of(main))):
+                    out += [(h, content, None, block, words, k, s) for k, s in enumerate(sketches)]
+            columns = zip(*out) if out else ((),) * 7
+            types = (pa.string(), pa.int64(), pa.bool_(), pa.int32(), pa.int32(), pa.int32(), pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["host", "content", "open", "block", "words", "turn", "hash"])
+
+    # Only pages without an article need to know the template, so only their hosts are looked at.
+    hosts = slim.select("host", "html").mapInArrow(without_article, "host string").distinct().checkpoint()
+    found = slim.join(_small(hosts), "host", "left_semi").select("host", "content", "html")
+    found = found.mapInArrow(parts, "host string, content long, open boolean, block int, words int, turn int, hash long").distinct().checkpoint()
+
+    # A block belongs to the first page that has it or an edited form of it.
+    sketches = found.where("block is not null")
+    owners = sketches.groupBy("host", "turn", "hash").agg(F.min("content").alias("owner"))
+    blocks = sketches.join(owners, ["host", "turn", "hash"]).groupBy("host", "content", "block").agg(F.first("words").alias("words"), F.min(F.col("owner") == F.col("content")).alias("new"))
+    share = F.sum(F.when(F.col("new"), F.col("words")).otherwise(0)) / F.sum("words")
+    different = blocks.groupBy("host", "content").agg(share.alias("share")).where(F.col("share") >= NEW_SHARE).select("host", "content").checkpoint()
+
+    subtrees = found.where("block is null").select("host", "content", "open", F.col("hash").alias("subtree"))
+    counts = subtrees.join(different, ["host", "content"]).groupBy("host", "subtree").count()
+    enough = (F.col("count") >= template_pages) & (F.col("count") >= TEMPLATE_SHARE * F.col("pages"))
+    template = counts.join(different.groupBy("host").agg(F.count("*").alias("pages")), "host").where(enough).select("host", "subtree")
+    deleted = subtrees.where("open").join(template, ["host", "subtree"]).groupBy("content").agg(F.collect_set("subtree").alias("template")).checkpoint()
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
             for p, template in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
                 root = parse(p)
+                main = main_element(root)
                 if template:
                     hash_subtrees(root)
-                out.append(text_of(root, {d.to_bytes(8, "big", signed=True) for d in template or ()}))
+                    digests = {d.to_bytes(8, "big", signed=True) for d in template}
+                    for e in template_candidates(root, main):
+                        e.dropped = e.digest in digests
+                out.append(text_of(main))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(out, pa.string()), pa.array(map(len, out), pa.int64())], [key, "url", "text", "n_chars"])
 
-    joined = slim.join(deleted, "content", "left").select(key, "url", "html", "template")
+    joined = slim.join(_small(deleted), "content", "left").select(key, "url", "html", "template")
     return joined.mapInArrow(texts, f"`{key}` {slim.schema[0].dataType.simpleString()}, url string, text string, n_chars long")
+
+
+def _small(table: DataFrame) -> DataFrame:
+    """A checkpointed table, marked for broadcast if it has few rows."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table

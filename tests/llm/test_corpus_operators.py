@@ -143,6 +143,22 @@ def test_page_text_without_template(spark):
     assert found[8] == "Alone\n\nRead our guide to everything" and found[9] == "" and found[10] == "Plain"
 
 
+def test_what_authors_repeat_is_not_template(spark):
+    rng = random.Random(11)
+    formula, table = "<p>Drink H<sub>2</sub>O</p>", "<table><tr><td>Same table</td></tr></table>"
+    box, rare = "<div>Read our guide to everything</div>", "<p>All rights are with the author.</p>"
+    rows = [(k, "http://a.org", f"<article>{formula}{table}<p>{sentence(rng, 20)}</p></article>{box}") for k in range(12)]
+    rows += [(20 + k, "http://b.org", f"<div>{sentence(rng, 20)} H<sub>2</sub>O</div>{rare if k < 6 else ''}{box}") for k in range(40)]
+    story = [sentence(rng, 30) for _ in range(8)]
+    for k in range(8):
+        edited = [t.replace(" ", " edited ", 1) if i == k else t for i, t in enumerate(story)]
+        rows.append((70 + k, "http://c.org", "".join(f"<p>{t}</p>" for t in edited)))
+    found = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(found[k].startswith("Drink H2O\n\nSame table\n\n") for k in range(12))
+    assert all(found[k].endswith("H2O\n\nAll rights are with the author." if k < 26 else " H2O") for k in range(20, 60))
+    assert all(found[70 + k].count("\n\n") == 7 for k in range(8))
+
+
 def test_licences_by_dice(spark):
     rows = [(1, "Text.\nReleased under the MIT License.\nMore"), (2, "released under an MIT licence"), (3, None), (4, "")]
     found = {r.doc_id: (r.licence, r.dice) for r in scan_licences(frame(spark, rows)).collect()}
