@@ -165,6 +165,22 @@ def test_licences_by_dice(spark):
     assert found == {1: ("MIT", 1.0), 2: (None, None), 3: (None, None), 4: (None, None)}
 
 
+def test_licences_among_other_words_and_within_families(spark):
+    free = "This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    rows = {
+        1: ("We wrote this tool in a week and use it every day. This work is licensed under the GNU General Public License, version 3. Write to us about faults, wishes and all that you build with it, or come by.", "GPL-3.0-only"),
+        2: (free.format("program", "Affero General Public License", 3), "AGPL-3.0-or-later"),
+        3: (free.format("library", "Lesser General Public License", 2.1), "LGPL-2.1-or-later"),
+        4: ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0-only"),
+        5: ("Some words before it. " + free.format("program", "General Public License", 2) + " And some words that follow it, as many as it takes to be long, and then a few more of them.", "GPL-2.0-or-later"),
+        6: ("The general public may come by at any later time.", None),
+        7: ("All texts here are by us. Licensed under CC BY-SA 3.0. All pictures are by others. Released under the MIT License. Ask them.", "MIT"),
+    }
+    found = {r.doc_id: r for r in scan_licences(frame(spark, [(i, t) for i, (t, _) in rows.items()])).collect()}
+    assert {i: r.licence for i, r in found.items()} == {i: licence for i, (_, licence) in rows.items()}
+    assert sorted(m.licence for m in found[7].matches) == ["CC-BY-SA-3.0", "MIT"]
+
+
 def test_quality_and_toxicity_learn(spark):
     """Made-up junk and made-up insults (zorgh, blikk) mark poor and toxic texts."""
     rng = random.Random(9)
