@@ -184,30 +184,33 @@ def t_occurrence(sets: list[np.ndarray], queries: np.ndarray, targets: np.ndarra
 
 
 def jaccard_classes(docs: DataFrame, shingle: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per document ``n_shingles``, ``component_id`` and ``n_links``.
+    """Per document ``text_hash``, ``n_shingles``, ``component_id``, ``n_links`` and ``first``.
 
     Documents link if percent/100 of the union of their shingles is common. The component is
     the least key that can be reached over links, the document's own included; ``n_links``
     counts the other sets that its set links with (equal sets are one). Documents without
     words link with nothing. Null texts count as empty; null keys never name a component
-    unless all of its keys are null.
+    unless all of its keys are null. ``first`` marks the document of a component that has the least
+    key, then the least hash of its text; rows that repeat both are marked alike.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
-    slim = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    slim = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(text).alias("text_hash"))
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def sized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [shingles(t, shingle) for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([node_of(s) if len(s) else None for s in found], pa.int64()), pa.array(map(len, found), pa.int64())], ["key", "node", "n_shingles"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([node_of(s) if len(s) else None for s in found], pa.int64()), pa.array(map(len, found), pa.int64()), batch.column(2)], ["key", "node", "n_shingles", "text_hash"])
 
     kind = slim.schema[0].dataType.simpleString()
-    nodes = slim.mapInArrow(sized, f"key {kind}, node long, n_shingles long").checkpoint()
+    nodes = slim.mapInArrow(sized, f"key {kind}, node long, n_shingles long, text_hash long").checkpoint()
+    # Keys may be null or repeated; with the hash they stand for one text. Null keys come last.
+    row = F.struct(F.col("key").isNull().alias("unnamed"), "key", "text_hash")
 
     blocks = connected(candidate_links(slim, shingle, percent, buckets)).checkpoint()
     # Only sets of like size can link, so a block is searched by size class, as in segment_hashes.
-    one_each = nodes.where("node is not null").groupBy("node").agg(F.min("key").alias("key"), F.first("n_shingles").alias("n"))
+    one_each = nodes.where("node is not null").groupBy("node").agg(F.min(row).alias("key"), F.first("n_shingles").alias("n"))
     starts = F.array(*(F.lit(int(c)) for c in CLASSES))
     own = F.size(F.filter(starts, lambda c: c <= F.col("n")))
     later = F.floor(F.col("n") * 100 / percent) >= F.element_at(starts, own + 1)
@@ -221,13 +224,12 @@ def jaccard_classes(docs: DataFrame, shingle: int = 5, percent: int = 80, key: s
     meets = F.transform(F.sequence(F.lit(0), (F.col("pieces") - 1).cast("int")), lambda j: F.struct(F.least("piece", j).alias("i"), F.greatest("piece", j).alias("j")))
     placed = placed.select("node", "key", "home", "piece", "block", F.when(lone, F.pmod("block", F.lit(small))).otherwise(F.col("block")).alias("task"), lone.alias("lone"), F.explode(meets).alias("meets"))
     wanted = placed.groupBy("key", "node").agg(F.collect_list(F.struct("lone", "task", "block", "home", "piece", "meets")).alias("places"))
-    gathered = slim.join(wanted, "key").select("node", "text", F.explode("places").alias("place")).select("node", "text", "place.*").select("node", "text", "lone", "task", "block", "home", "piece", "meets.i", "meets.j")
+    gathered = slim.select(row.alias("key"), "text").join(wanted, "key").select("node", "text", F.explode("places").alias("place")).select("node", "text", "place.*").select("node", "text", "lone", "task", "block", "home", "piece", "meets.i", "meets.j")
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop_duplicates(["node", "block"])
+        rows = rows.drop_duplicates(["node", "block"])  # repeated rows have the same text
         members = {n: shingles(t, shingle) for n, t in zip(rows["node"], rows["text"])}
-        right = {n for n, s in members.items() if len(s) and node_of(s) == n}  # a repeated key may have other texts
-        out = [searched(own, members) for _, own in rows[rows["node"].isin(right)].groupby("block") if len(own) > 1]
+        out = [searched(own, members) for _, own in rows.groupby("block") if len(own) > 1]
         return pd.concat(out) if out else pd.DataFrame({"a": [], "b": [], "n_links": []})
 
     def searched(rows: pd.DataFrame, members: dict[int, np.ndarray]) -> pd.DataFrame:
@@ -250,6 +252,7 @@ def jaccard_classes(docs: DataFrame, shingle: int = 5, percent: int = 80, key: s
     classes = connected(found.select("a", "b"))
     links = found.groupBy(F.col("a").alias("node")).agg(F.sum("n_links").alias("n_links"))
     named = nodes.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    least = named.where("component is not null").groupBy("component").agg(F.min("key").alias("component_id"))
+    least = named.where("component is not null").groupBy("component").agg(F.min(row).alias("least"))
     out = named.join(least, "component", "left").join(links, "node", "left")
-    return out.select(F.col("key").alias(key), "n_shingles", F.coalesce("component_id", "key").alias("component_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    first = F.coalesce(F.col("least") == row, F.lit(True))
+    return out.select(F.col("key").alias(key), "text_hash", "n_shingles", F.coalesce("least.key", "key").alias("component_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"), first.alias("first"))

@@ -70,7 +70,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 def word_overlap_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Classes of documents that share nine tenths of their three-word shingles."""
-    return jaccard_classes(_table(spark, folder, "documents"), shingle=3, percent=90)
+    return jaccard_classes(_table(spark, folder, "documents"), shingle=3, percent=90).drop("text_hash", "first")
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,4 +87,4 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold benchmark items, exact or edited."""
-    return find_benchmark_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return find_benchmark_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark")).drop("text_hash")

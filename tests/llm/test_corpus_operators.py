@@ -78,6 +78,14 @@ def test_jaccard_components(spark, texts, size, percent):
     assert found == {i: (len(s), root[i]) for i, s in sets.items()}
 
 
+def test_links_of_texts_with_null_and_repeated_ids(spark):
+    rng = random.Random(21)
+    one, two, three = (sentence(rng, 60) for _ in range(3))
+    rows = [(1, one), (1, two), (2, one + " end"), (3, two + " end"), (None, three), (None, three + " end")]
+    found = jaccard_classes(frame(spark, rows)).collect()
+    assert [r.n_links for r in found] == [1] * 6 and sum(r["first"] for r in found) == 3
+
+
 def test_token_counts_match_the_tokenizer(spark, texts):
     from tokenizers import Tokenizer
 
