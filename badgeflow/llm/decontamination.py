@@ -172,7 +172,7 @@ class Benchmark:
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, key: str = "doc_id", text: str = "text", block_items: int = BLOCK_ITEMS) -> DataFrame:
-    """One row per document and item in it: ``key``, ``item_id``, ``similarity``, ``start``, ``end``.
+    """One row per document and item in it: ``key``, ``text_hash``, ``item_id``, ``similarity``, ``start``, ``end``.
 
     An item is in a document if some run of words is within ``1 - similarity`` of the item's
     length in word edits; start and end are the UTF-8 byte offsets of the best such run. Null
@@ -180,9 +180,9 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, similarity: floa
     ``block_items``; a repeated item or document gives repeated rows.
     """
     spark = docs.sparkSession
-    slim = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    slim = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(text).alias("text_hash"))
     blocks = max(1, -(-benchmark.count() // block_items))
-    schema = f"`{key}` {slim.schema[0].dataType.simpleString()}, item_id long, similarity double, start long, end long"
+    schema = f"`{key}` {slim.schema[0].dataType.simpleString()}, text_hash long, item_id long, similarity double, start long, end long"
 
     def search(items: list[tuple[int, str]]) -> DataFrame:
         shared = spark.sparkContext.broadcast(Benchmark(items, similarity))
@@ -199,9 +199,9 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, similarity: floa
                     rows += [(at + t, *r) for t, *r in shared.value.find(texts[at:end])]
                     at = end
                 columns = list(zip(*rows)) if rows else [()] * 5
-                own = keys.take(pa.array(columns[0], pa.int64()))
+                at_rows = pa.array(columns[0], pa.int64())
                 types = (pa.int64(), pa.float64(), pa.int64(), pa.int64())
-                yield pa.RecordBatch.from_arrays([own, *(pa.array(c, k) for c, k in zip(columns[1:], types))], [key, "item_id", "similarity", "start", "end"])
+                yield pa.RecordBatch.from_arrays([keys.take(at_rows), batch.column(2).take(at_rows), *(pa.array(c, k) for c, k in zip(columns[1:], types))], [key, "text_hash", "item_id", "similarity", "start", "end"])
 
         return slim.mapInArrow(found, schema)
 

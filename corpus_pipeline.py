@@ -21,6 +21,12 @@ from badgeflow.runtime import scratch_path
 PASSAGE_BYTES = 200
 
 
+def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
+    """The documents whose id and text are not among ``gone`` (doc_id, text_hash); ids may be null or repeated."""
+    gone = gone.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
+    return docs.join(gone, F.expr("doc_id <=> _id and xxhash64(text) = _hash"), "left_anti")
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Without the documents that the quality classifier rejects."""
     return score_quality(docs).where("keep").select(docs.columns)
@@ -29,12 +35,11 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that shares four fifths of its five-word shingles: the one with the least id.
 
-    Documents without an id stay. Of rows with the same id and text one stays.
+    Documents without an id come last. Of rows with the same id and text one stays.
     """
     classes = jaccard_classes(docs, shingle=5, percent=80).checkpoint()
-    copies = classes.where("component_id <> doc_id").select("doc_id").distinct()
-    kept = docs.join(copies, "doc_id", "left_anti")
-    ids = classes.where("doc_id is not null").agg(F.count("*"), F.countDistinct("doc_id")).first()
+    kept = _without(docs, classes.where("not first"))
+    ids = classes.where("first").agg(F.count("*"), F.countDistinct(F.struct("doc_id", "text_hash"))).first()
     return (kept if ids[0] == ids[1] else kept.dropDuplicates(["doc_id", "text"])).select(docs.columns)
 
 
@@ -50,7 +55,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Without the documents that hold an item of the benchmark table, exact or edited."""
     leaks = find_benchmark_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, leaks).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from badgeflow.llm.quality import score_quality
 from badgeflow.llm.repeated_passages import remove_repeated
 from badgeflow.llm.token_counts import PrefixCounter, token_budget
 from badgeflow.llm.toxicity import score_toxicity
+from corpus_pipeline import drop_benchmark_leaks, drop_near_copies
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 VOCABULARY = [a + b + c for a in "btkm" for b in "aeiou" for c in ("n", "rs", "l", "t", "mp")]
@@ -86,6 +87,16 @@ def test_links_of_texts_with_null_and_repeated_ids(spark):
     assert [r.n_links for r in found] == [1] * 6 and sum(r["first"] for r in found) == 3
 
 
+def test_pipeline_stages_drop_by_id_and_text(spark, tmp_path):
+    rng = random.Random(22)
+    item, clean, copied = (sentence(rng, 40) for _ in range(3))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    left = drop_benchmark_leaks(spark, frame(spark, [(None, item), (5, item), (5, clean)]), str(tmp_path))
+    assert [(r.doc_id, r.text) for r in left.collect()] == [(5, clean)]
+    left = drop_near_copies(spark, frame(spark, [(1, copied), (5, copied + " end"), (5, clean), (None, copied + " fin")]), "")
+    assert {(r.doc_id, r.text) for r in left.collect()} == {(1, copied), (5, clean)}
+
+
 def test_token_counts_match_the_tokenizer(spark, texts):
     from tokenizers import Tokenizer
 
