@@ -67,6 +67,9 @@ def mix_plan(keyed: DataFrame, weights: tuple[float, ...], max_epochs: float) ->
     epochs = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     whole = F.least(F.floor(epochs + 1e-9), F.lit(int(max_epochs)))
     targets = targets.withColumn("whole", whole).withColumn("rest", F.greatest(F.round(F.col("target") - F.col("whole") * F.col("source_size")), F.lit(0.0)))
+    # A rest that rounds to all of a source is one more repetition.
+    full = (F.col("source_size") > 0) & (F.col("rest") >= F.col("source_size"))
+    targets = targets.withColumns({"whole": F.col("whole") + full.cast("int"), "rest": F.when(full, 0.0).otherwise(F.col("rest"))})
 
     running = Window.partitionBy("source").orderBy("range")
     before = F.sum("size").over(running) - F.col("size")

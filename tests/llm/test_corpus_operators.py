@@ -153,6 +153,11 @@ def test_mix_meets_targets(spark, texts):
     assert mixed.columns == docs.columns and mixed.count() > 0
 
 
+def test_mix_takes_a_rest_that_rounds_to_a_whole_source(spark):
+    docs = spark.createDataFrame([(1, "a b c", "s1"), (2, "a b c d e", "s2")], "doc_id long, text string, source string")
+    assert {r.source: r.taken for r in mix(docs).collect()} == {"s1": 6, "s2": 2}  # targets 5.71 and 2.29
+
+
 def test_page_text_without_template(spark):
     box = "<div class='x'><div>Read our guide to everything</div></div>"
     page = lambda k: f"<html><body><nav>Menu</nav>{box}<article><h1>T{k} &amp; co</h1><p>One  {k}<br>two<p>Three</article><section class='comments'>Nice</section><footer>f</footer>"
