@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from badgeflow.llm.clustering import cluster_vectors
 from badgeflow.llm.decontamination import find_benchmark_items
 from badgeflow.llm.fingerprints import successor_likeness
 from badgeflow.llm.html_text import extract_text
+from badgeflow.llm.importance import importance_ranks
 from badgeflow.llm.jaccard_join import jaccard_classes
 from badgeflow.llm.licenses import scan_licences
 from badgeflow.llm.mixing import mix
@@ -88,3 +90,13 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold benchmark items, exact or edited."""
     return find_benchmark_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark")).drop("text_hash")
+
+
+def importance_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the ranks of the quarter drawn by it."""
+    return importance_ranks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's cluster, with its distance from the centroid and the sums of distances."""
+    return cluster_vectors(_table(spark, folder, "embeddings")).drop("centroid")
