@@ -13,6 +13,7 @@ from badgeflow.llm.importance import importance_ranks
 from badgeflow.llm.jaccard_join import jaccard_classes
 from badgeflow.llm.licenses import scan_licences
 from badgeflow.llm.mixing import mix
+from badgeflow.llm.personal_data import PATTERNS, find_personal_data
 from badgeflow.llm.quality import score_quality
 from badgeflow.llm.repeated_passages import remove_repeated
 from badgeflow.llm.token_counts import token_budget
@@ -100,3 +101,12 @@ def importance_sample(spark: SparkSession, folder: str) -> DataFrame:
 def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Every vector's cluster, with its distance from the centroid and the sums of distances."""
     return cluster_vectors(_table(spark, folder, "embeddings")).drop("centroid")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts by kind, a checksum of its places, and all spans."""
+    found = find_personal_data(_table(spark, folder, "documents"))
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS]
+    base = F.filter("spans", lambda s: s["kind"] != "word")
+    return found.select("doc_id", *counts, F.sha2(written(base), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
