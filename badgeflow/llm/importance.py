@@ -127,7 +127,8 @@ def _ranks(docs: DataFrame, gains: np.ndarray, percent: int, min_words: int, fea
     slim = docs.select(F.col(key), F.col(text).cast("binary").alias("text"))
     schema = f"`{key}` {slim.schema[0].dataType.simpleString()}, " + ", ".join(f"{c} long" for c in [*numbers, "row"])
     checkpoint_root(docs.sparkSession)
-    scored = slim.mapInArrow(rows, schema).withColumn("drawable", F.col("n_words") >= min_words)
+    # Sorting reads its input twice, first for the ranges, so the scores are stored before.
+    scored = slim.mapInArrow(rows, schema).withColumn("drawable", F.col("n_words") >= min_words).checkpoint()
     # The row's number in its task comes last, so that a mass of repeated rows spreads over several ranges.
     ordered = scored.orderBy(F.desc("drawable"), F.desc("score"), F.col(key).asc_nulls_last(), "row").checkpoint()
     drawn = F.col("drawable") & (F.col("place") < F.floor(F.col("n_drawable") * percent / 100))
