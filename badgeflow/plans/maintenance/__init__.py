@@ -18,11 +18,12 @@ from badgeflow.operators import merge, report, rollups, synthetic
 from badgeflow.operators.merge import merged_summary, refreshed_summary
 from badgeflow.runtime import scratch_path
 from badgeflow.schemas import SESSION_COLUMNS, SUMMARY_COLUMNS
-from badgeflow.sources import landing
+from badgeflow.sources import landing, summary_store
 from badgeflow.sources.csv_sessions import read_sessions_csv, write_sessions_csv
 from badgeflow.sources.incremental import ResumableSessionIngest
 from badgeflow.sources.files import read_summary_json, summary_sql
-from badgeflow.sources.tables import export_json_lines, read_table
+from badgeflow.sources.store import TableStore
+from badgeflow.sources.tables import export_json_lines, read_table, table_path
 
 
 # --- registered jobs -------------------------------------------------------------
@@ -49,6 +50,15 @@ def refresh_summary_for_new_sessions(spark: SparkSession, root: str) -> DataFram
     return refreshed_summary(read_table(spark, root, "office_sessions"), new_sessions, DEFAULT_TZ)
 
 
+def nightly_attendance_run(spark: SparkSession, root: str, start: str = "2018-01-15", end: str = "2018-01-31") -> DataFrame:
+    """The scheduled run: landed files join the stored history, and the report of the weeks they cover is written."""
+    store = TableStore(spark, scratch_path(spark, "attendance"))
+    history = store.begin()
+    history.adopt(summary_store.SESSIONS, table_path(root, "office_sessions"))
+    history.publish()
+    return summary_store.nightly_run(store, read_table(spark, root, "landing_lines"), start, end)
+
+
 def resume_session_ingest(spark: SparkSession, root: str) -> DataFrame:
     """All landed session files ingested in arrival-ordered runs with a durable ledger."""
     ingest = ResumableSessionIngest(spark, scratch_path(spark, "session-ingest"), span_seconds=7 * 86_400)

@@ -1,15 +1,10 @@
-"""Reading the office tables and writing result tables safely.
+"""Reading the office tables, Parquet datasets named ``<root>/<name>.parquet``, and exporting rows.
 
-Tables are Parquet datasets named ``<root>/<name>.parquet``. Writers never
-overwrite a table in place while it is being read: new content is written to a
-staging folder next to the target and swapped in only after the write has
-succeeded, so a failed run leaves the stored table readable and unchanged.
+Tables that jobs keep up to date are in a :class:`~badgeflow.sources.store.TableStore`.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -22,48 +17,9 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, hpath, jvm
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath, _ = _fs(spark, path)
-    return bool(fs.exists(hpath))
-
-
-def replace_table(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str] | None = None) -> str | None:
-    """Write ``df`` as the new content of the Parquet table at ``path``.
-
-    ``df`` may read ``path`` itself: it is first written in full to a staging
-    folder beside the target; only then is the old content moved aside to
-    ``<path>.previous-<token>`` and the staging folder renamed into place.
-    Until that rename the stored table is untouched. The previous content is
-    kept (never deleted) so a replacement can be rolled back; the only folder
-    this call may remove is its own staging folder after a failed swap.
-    Returns the folder now holding the previous content, or None.
-    """
-    token = uuid.uuid4().hex[:12]
-    staging = f"{path.rstrip('/')}.staging-{token}"
-    backup = f"{path.rstrip('/')}.previous-{token}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(staging)
-    fs, target, jvm = _fs(spark, path)
-    staged = jvm.org.apache.hadoop.fs.Path(staging)
-    old = jvm.org.apache.hadoop.fs.Path(backup)
-    had_old = fs.exists(target)
-    if had_old and not fs.rename(target, old):
-        fs.delete(staged, True)
-        raise OSError(f"could not move {path} aside")
-    if not fs.rename(staged, target):
-        if had_old:
-            fs.rename(old, target)
-        raise OSError(f"could not move the new table into {path}")
-    return backup if had_old else None
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
 
 
 def write_if_absent(df: DataFrame, path: str, fmt: str = "parquet", **options) -> None:
