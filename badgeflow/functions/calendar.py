@@ -164,6 +164,12 @@ def business_day_index(day: ColumnOrName) -> Column:
     return _weekdays_before(_col(day)).cast("long")
 
 
+def business_day(index: ColumnOrName) -> Column:
+    """The weekday with a number of :func:`business_day_index`."""
+    i = _col(index)
+    return F.date_from_unix_date((F.floor(i / 5) * 7 + F.pmod(i, F.lit(5)) - 3).cast("int"))
+
+
 def roll_to_weekday(day: ColumnOrName) -> Column:
     """Move a Saturday or Sunday forward to the next Monday; weekdays stay."""
     d = _col(day)

@@ -405,3 +405,26 @@ def _roster_absence(attended_days: DataFrame, employees: DataFrame, periods: Dat
         (F.col("expected_days") - F.col("attended_days")).alias("absent_days"),
         (F.col("attended_days") / F.col("expected_days")).cast("double").alias("attendance_rate"),
     )
+
+
+def absence_spells(sessions: DataFrame, employees: DataFrame, start: str, end: str, tz: str = cal.DEFAULT_TZ) -> DataFrame:
+    """Unbroken absences from ``start`` to ``end``: ``empid, first_day, last_day, days`` (missed weekdays).
+
+    Weekdays within employment count. They are numbered without gaps, so a spell is a gap between the
+    numbers of two attended days. Per employee only those numbers are kept, at most one a weekday of the period.
+    """
+    day = cal.local_day("loginTime", tz)
+    attended = rollups.drop_incomplete_sessions(sessions).select(F.col("empId").alias("id"), day.alias("day"))
+    attended = attended.where(cal.is_weekday("day") & F.col("day").between(_lit_date(start), _lit_date(end)))
+    numbers = attended.select("id", cal.business_day_index("day").alias("number")).distinct().groupBy("id").agg(F.collect_list("number").alias("numbers"))
+    # The first weekday of employment in the period, and the first after it.
+    begins = cal.business_day_index(F.greatest(F.col("joined_on"), _lit_date(start)))
+    ends = cal.business_day_index(F.date_add(F.least(F.col("left_on"), _lit_date(end)), 1))
+    spans = employees.select("empid", begins.alias("begins"), ends.alias("ends")).where("begins < ends").join(numbers, F.expr("empid = id"), "left")
+    inside = F.filter(F.coalesce("numbers", F.array().cast("array<bigint>")), lambda n: (n >= F.col("begins")) & (n < F.col("ends")))
+    edges = F.concat(F.array(F.col("begins") - 1), F.array_sort(inside), F.array("ends"))
+    pairs = spans.select("empid", edges.alias("edges")).select("empid", F.explode(F.arrays_zip("edges", F.slice("edges", 2, 1 << 30).alias("next"))).alias("gap"))
+    missed = F.col("gap.next") - F.col("gap.edges") - 1
+    return pairs.where(missed > 0).select(
+        "empid", cal.business_day(F.col("gap.edges") + 1).alias("first_day"), cal.business_day(F.col("gap.next") - 1).alias("last_day"), missed.alias("days")
+    )

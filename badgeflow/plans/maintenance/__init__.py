@@ -1,9 +1,8 @@
-"""Table maintenance jobs: summary upserts and merges, refreshes from new
-sessions, resumable ingest, CSV export and synthetic data.
+"""Table maintenance jobs: the nightly run, summary upserts, merges and repairs, retention,
+resumable ingest, exports and synthetic data.
 
-These jobs return the rows the corresponding writers in
-:mod:`badgeflow.sources.summary_store` would store, computed from the tables in
-``root``; they write only to fresh folders of their own.
+Jobs that change stored tables do so in a store of their own, which begins with the tables of
+``root``, and return what it holds afterwards. The files in ``root`` stay as they are.
 """
 
 from __future__ import annotations
@@ -14,11 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from badgeflow.functions.calendar import DEFAULT_TZ
-from badgeflow.operators import merge, report, rollups, synthetic
-from badgeflow.operators.merge import merged_summary, refreshed_summary
+from badgeflow.operators import repair, report, rollups, synthetic
 from badgeflow.runtime import scratch_path
-from badgeflow.schemas import SESSION_COLUMNS, SUMMARY_COLUMNS
-from badgeflow.sources import landing, summary_store
+from badgeflow.schemas import SESSION_COLUMNS, SUMMARY, SUMMARY_COLUMNS
+from badgeflow.sources import session_store, summary_store
 from badgeflow.sources.csv_sessions import read_sessions_csv, write_sessions_csv
 from badgeflow.sources.incremental import ResumableSessionIngest
 from badgeflow.sources.files import read_summary_json, summary_sql
@@ -29,33 +27,58 @@ from badgeflow.sources.tables import export_json_lines, read_table, table_path
 # --- registered jobs -------------------------------------------------------------
 
 
+def _store_of(spark: SparkSession, root: str, **tables: str) -> TableStore:
+    """A new store that begins with tables of ``root``, each under the name given for it; their files stay where they are."""
+    store = TableStore(spark, scratch_path(spark, "attendance"))
+    change = store.begin()
+    for name, table in tables.items():
+        change.adopt(name, table_path(root, table))
+    change.publish()
+    return store
+
+
 def upsert_summary(spark: SparkSession, root: str) -> DataFrame:
-    """The stored summary after merging in the summary of all sessions."""
-    stored = report.repair_summary_layout(read_table(spark, root, "office_summary"))
+    """The stored summary after the summary of all sessions was saved into it by key."""
+    store = _store_of(spark, root, summary="office_summary")
     new = rollups.time_in_office_summary(read_table(spark, root, "office_sessions"), DEFAULT_TZ)
-    return merged_summary(stored, new)
+    summary_store.upsert_summary_table(spark, new, store.root, legacy_table=True)
+    return report.repair_summary_layout(store.read(summary_store.SUMMARY))
 
 
 def merge_summary_exports(spark: SparkSession, root: str) -> DataFrame:
-    """The stored summary after merging in the newest exported records."""
-    lines = read_table(spark, root, "landing_lines")
-    newest = merge.newest_exports(landing.ingest_summary_json(lines)[0], lines)
-    stored = report.repair_summary_layout(read_table(spark, root, "office_summary"))
-    return merged_summary(stored, newest)
+    """The stored summary after the newest exported records were saved into it by key."""
+    store = _store_of(spark, root, summary="office_summary")
+    summary_store.merge_exports_into_table(spark, read_table(spark, root, "landing_lines"), store.root, legacy_table=True)
+    return report.repair_summary_layout(store.read(summary_store.SUMMARY))
 
 
 def refresh_summary_for_new_sessions(spark: SparkSession, root: str) -> DataFrame:
-    """Summary rows of employees with newly landed sessions, over their whole history."""
-    new_sessions = landing.ingest_sessions(read_table(spark, root, "landing_lines"))[0]
-    return refreshed_summary(read_table(spark, root, "office_sessions"), new_sessions, DEFAULT_TZ)
+    """Summary rows of employees with newly landed sessions, over their whole history, as saved into the stored tables."""
+    store = _store_of(spark, root, summary="office_summary", sessions="office_sessions")
+    saved = summary_store.refresh_summary_tables(store, read_table(spark, root, "landing_lines"), legacy_table=True)
+    return spark.createDataFrame([], SUMMARY) if saved is None else saved
+
+
+def rebuild_stored_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The stored summary repaired from its own day rows, written in its place in the intended layout."""
+    store = _store_of(spark, root, summary="office_summary")
+    change = store.begin()
+    rebuilt = repair.rebuilt_summary(report.repair_summary_layout(change.read(summary_store.SUMMARY)))
+    change.replace(summary_store.SUMMARY, rebuilt, summary_store.summary_month())
+    change.publish()
+    return store.read(summary_store.SUMMARY)
+
+
+def purge_former_employees(spark: SparkSession, root: str, cutoff: str = "2018-01-01") -> DataFrame:
+    """Rows deleted from the stored sessions and summary because their employee left before ``cutoff``."""
+    store = _store_of(spark, root, sessions="office_sessions", summary="office_summary")
+    deleted = session_store.purge_former_employees(store, read_table(spark, root, "employees"), cutoff)
+    return deleted.withColumn("table_name", F.concat(F.lit("office_"), "table_name"))
 
 
 def nightly_attendance_run(spark: SparkSession, root: str, start: str = "2018-01-15", end: str = "2018-01-31") -> DataFrame:
     """The scheduled run: landed files join the stored history, and the report of the weeks they cover is written."""
-    store = TableStore(spark, scratch_path(spark, "attendance"))
-    history = store.begin()
-    history.adopt(summary_store.SESSIONS, table_path(root, "office_sessions"))
-    history.publish()
+    store = _store_of(spark, root, sessions="office_sessions")
     return summary_store.nightly_run(store, read_table(spark, root, "landing_lines"), start, end)
 
 

@@ -1,17 +1,41 @@
-"""Data-quality jobs: session validation and checks of the stored summary."""
+"""Data-quality jobs: checked and cleaned sessions, timesheets from them, and checks of the stored summary."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from badgeflow.functions.calendar import DEFAULT_TZ
-from badgeflow.operators import quality, report, sessions as ops
+from badgeflow.operators import quality, repair, report, rollups, sessions as ops
+from badgeflow.runtime import scratch_path
+from badgeflow.sources import session_store
+from badgeflow.sources.store import TableStore
 from badgeflow.sources.tables import read_table
 
 
+def _store(spark: SparkSession) -> TableStore:
+    return TableStore(spark, scratch_path(spark, "sessions"))
+
+
 def validate_sessions(spark: SparkSession, root: str) -> DataFrame:
-    """Every session row with the reason it fails validation, or null."""
-    return ops.validate_sessions(read_table(spark, root, "office_sessions"), read_table(spark, root, "employees"))
+    """Every session row with the reason it fails validation, or null; written to a clean and a quarantine part."""
+    checked = ops.validate_sessions(read_table(spark, root, "office_sessions"), read_table(spark, root, "employees"))
+    return session_store.store_checked_sessions(_store(spark), checked)
+
+
+def clean_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """The sessions that totals should rest on, written beside a table of the rows set aside."""
+    return session_store.store_clean_sessions(_store(spark), read_table(spark, root, "office_sessions"), read_table(spark, root, "employees"))
+
+
+def monthly_timesheet(spark: SparkSession, root: str) -> DataFrame:
+    """Days and hours per employee and month for payroll, written beside a table of the rows to correct."""
+    return session_store.store_timesheets(_store(spark), read_table(spark, root, "office_sessions"), read_table(spark, root, "employees"))
+
+
+def reconcile_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Keys on which the stored summary and that of all sessions differ."""
+    stored = report.repair_summary_layout(read_table(spark, root, "office_summary"))
+    return repair.reconciled_summary(stored, rollups.time_in_office_summary(read_table(spark, root, "office_sessions"), DEFAULT_TZ))
 
 
 def session_quality_report(spark: SparkSession, root: str) -> DataFrame:

@@ -122,3 +122,8 @@ def expand_weekdays_compat(spark: SparkSession, root: str) -> DataFrame:
     )
     days = p.select("period_id", "s", F.explode(cal.weekdays_between("s", "e")).alias("day"))
     return days.where(F.col("day") > F.col("s")).select("period_id", "day")
+
+
+def absence_spells(spark: SparkSession, root: str, start: str = "2016-10-01", end: str = "2018-01-14") -> DataFrame:
+    """Every unbroken absence of each roster employee in the period, with its first and last day."""
+    return report.absence_spells(read_table(spark, root, "office_sessions"), read_table(spark, root, "employees"), start, end)
