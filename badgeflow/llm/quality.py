@@ -130,6 +130,13 @@ def fit_linear(rows: list[np.ndarray], targets: np.ndarray, rounds: int = 150, r
     return weights, bias
 
 
+def sample_of(texts: DataFrame, n_texts: int, wanted: int) -> DataFrame:
+    """About ``wanted`` of ``n_texts`` rows (text), all different, chosen by comparing a 64-bit hash with a limit."""
+    if n_texts <= wanted:
+        return texts.distinct()
+    return texts.where(F.xxhash64("text") < (wanted << 64) // n_texts - (1 << 63)).distinct()
+
+
 def score_quality(docs: DataFrame, text: str = "text", fit_texts: int = FIT_TEXTS) -> DataFrame:
     """Adds ``votes``, ``label_probability``, ``quality_score`` (0 to 1) and ``keep`` to all rows.
 
@@ -148,8 +155,7 @@ def score_quality(docs: DataFrame, text: str = "text", fit_texts: int = FIT_TEXT
     counts = {r["votes"]: r["count"] for r in slim.mapInArrow(voted, "votes string").groupBy("votes").count().collect()}
     posterior = pattern_posteriors(counts)
 
-    share = min(1.0, fit_texts / max(sum(counts.values()), 1))
-    chosen = slim.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)).distinct()
+    chosen = sample_of(slim, sum(counts.values()), fit_texts)
 
     def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         endings = WordEndings()
@@ -159,6 +165,8 @@ def score_quality(docs: DataFrame, text: str = "text", fit_texts: int = FIT_TEXT
             yield pa.RecordBatch.from_arrays([pa.array([r.astype(np.int16).tobytes() for r in rows], pa.binary()), pa.array([posterior.get(votes(*w), 0.5) for w in words], pa.float64())], ["buckets", "good"])
 
     fitted = chosen.mapInArrow(sampled, "buckets binary, good double").toPandas()
+    if fitted.empty and sum(counts.values()) > fit_texts:
+        raise RuntimeError("the sample to fit the quality scorer on is empty; raise fit_texts")
     fitted = fitted.sort_values(["good", "buckets"])  # the same model whatever order the rows arrive in
     weights, bias = fit_linear([np.frombuffer(b, np.int16).astype(np.int32) for b in fitted["buckets"]], fitted["good"].to_numpy(float))
     model = spark.sparkContext.broadcast((weights, bias, posterior))
