@@ -1,10 +1,10 @@
 """The main text of web pages, without what a site repeats on its pages.
 
-Each page is read into a tree of elements. If it has one article, that is its text, with
-all that the author repeats. Elsewhere subtrees are hashed and counted per host; one that
+Each page is read into a tree of elements. Subtrees are hashed and counted per host; one that
 recurs on a good part of the host's different pages belongs to the site's template and is
-deleted. Elements whose name, class or role says that they are navigation, adverts, forms,
-comments and the like go too. What is left is put out block by block.
+deleted. Within the article this holds only for whole boxes, not for what authors repeat:
+paragraphs, lists and tables stay. Elements whose name, class or role says that they are navigation,
+adverts, forms, comments and the like go too. What is left is put out block by block.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ from badgeflow.runtime import checkpoint_root
 
 #: Different pages of a host on which a subtree must stand to count as template, and their share of all.
 TEMPLATE_PAGES, TEMPLATE_SHARE = 5, 0.25
+#: That share for boxes inside an article.
+ARTICLE_SHARE = 0.5
 #: Share of a page's words in blocks that no other page has, not even edited, from which it is a different page.
 NEW_SHARE = 0.1
 #: Least hashes of a block's three-word runs; an edited block keeps one of them at least.
@@ -38,7 +40,6 @@ MARKUP = re.compile(
     r"|<(?P<end>/?)(?P<name>[a-zA-Z][a-zA-Z0-9:-]*)(?P<attributes>(?:\"[^\"]*\"|'[^']*'|[^'\">])*)>",
     re.S | re.I,
 )
-ARTICLE = re.compile(r"<article(?![a-zA-Z0-9:-])", re.I)
 ATTRIBUTE = re.compile(r"""(class|id|role|hidden|aria-hidden|style)\s*(?:=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = frozenset(
@@ -54,12 +55,22 @@ SCOPES = frozenset("ul ol dl table article main body html section div td th".spl
 PROSE = frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote li td th tr dd dt caption figcaption article main".split())
 NOT_TEXT = frozenset("head nav footer aside form button menu dialog input label".split())
 NOT_TEXT_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert alertdialog menu menubar toolbar".split())
-NOT_TEXT_CLASS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menus?|breadcrumbs?|sidebar|widget\w*|footer|masthead"
-    r"|cookies?|consent|gdpr|notice|popup|modal|overlay|newsletter|subscribe|signup|login|comments?|commentlist|replies|disqus"
-    r"|share|sharing|social|related|recommended|pagination|pager|skip-link|toolbar)(?:$|[\s_-])",
-    re.I,
+#: Elements in an article that can be boxes put there by the site.
+BOXES = frozenset("div section figure details center".split())
+#: Words in a class or id that always tell other things than text.
+NOT_TEXT_WORDS = frozenset(
+    "ad ads advert adverts advertisement advertising sponsored sidebar footer masthead breadcrumb breadcrumbs cookie cookies gdpr newsletter pagination disqus".split()
 )
+#: Words that do so only beside one another or such as say what kind of element it is: a related-work block is text.
+UNSURE_WORDS = frozenset(
+    """banner sponsor sponsors promo promotion nav navbar navigation menu menus widget widgets consent notice popup modal overlay subscribe signup
+    login comment comments commentlist reply replies share sharing social related recommended pager skip toolbar""".split()
+)
+KIND_WORDS = frozenset(
+    """area articles bar block body bottom box button buttons container content form group header inner item items left link links list main
+    outer page panel post posts right section site stories text thread top unit wrap wrapper""".split()
+)
+WORD_BREAK = re.compile(r"[-_]+")
 HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 SPACE = re.compile(r"\s+")
 
@@ -71,15 +82,28 @@ class Element:
         self.name, self.dropped, self.parts, self.digest = name, dropped, [], b""
 
 
+def _named_extra(names: str) -> bool:
+    """Whether a class or id says that an element is something other than text to read."""
+    for name in names.lower().split():
+        words = {w for w in WORD_BREAK.split(name) if w and not w.isdigit()}
+        if words & NOT_TEXT_WORDS or words & UNSURE_WORDS and words <= UNSURE_WORDS | KIND_WORDS:
+            return True
+    return False
+
+
 def _is_extra(name: str, attributes: str, inside: frozenset | set) -> bool:
     """Whether an element is something other than text to read."""
     if name in NOT_TEXT or name == "header" and not inside & {"article", "main"}:
         return True
-    if not attributes or name in ("html", "body", "main", "article"):
+    if name == "article" and "article" in inside:  # a reader's comment, or another article
+        return True
+    if not attributes or name in ("html", "body", "main"):
         return False
+    # Headings and paragraphs of the text are often named after what they are about.
+    named = name == "article" or not (name in PROSE and inside & {"article", "main"})
     for key, value in ATTRIBUTE.findall(attributes):
         key, value = key.lower(), value.strip("\"'")
-        if key in ("class", "id") and NOT_TEXT_CLASS.search(value) or key == "role" and value.lower() in NOT_TEXT_ROLES:
+        if key in ("class", "id") and named and _named_extra(value) or key == "role" and value.lower() in NOT_TEXT_ROLES:
             return True
         if key == "hidden" or key == "aria-hidden" and value.lower() == "true" or key == "style" and HIDDEN.search(value):
             return True
@@ -155,20 +179,10 @@ def main_element(root: Element) -> Element:
     return root
 
 
-def has_one_article(page: str) -> bool:
-    """Whether ``main_element`` finds an article, without reading on behind the last one."""
-    last = max((m.start() for m in ARTICLE.finditer(page)), default=-1)
-    count = 0
-    for m in MARKUP.finditer(page):
-        if m.start() > last:
-            break
-        count += m["name"] is not None and not m["end"] and m["name"].lower() == "article"
-    return count == 1
-
-
-def template_candidates(root: Element, main: Element) -> list[Element]:
-    """The subtrees that are template if they recur: none in an article, no running text in a main element.
+def template_candidates(root: Element, main: Element) -> list[tuple[Element, bool]]:
+    """The subtrees that are template if they recur, and whether they stand in an article.
 
+    In an article these are boxes, in a main element all but running text, elsewhere all blocks.
     Elements within a line, such as the 2 of H2O, are part of its text and only go with it.
     """
     out = []
@@ -176,13 +190,19 @@ def template_candidates(root: Element, main: Element) -> list[Element]:
     while todo:
         e, inside, in_line = todo.pop()
         inside = inside or e is main is not root
-        if e.dropped or inside and main.name == "article":
-            continue
+        in_article = inside and main.name == "article"
         in_line = in_line or e.name in PROSE - {"article", "main"} or any(isinstance(p, str) and p.strip() for p in e.parts)
         for p in e.parts:
-            if isinstance(p, Element):
-                if p is not main and not p.dropped and p.name not in ("body", "html") and (p.name in BLOCKS or not in_line and not inside) and not (inside and p.name in PROSE):
-                    out.append(p)
+            if not isinstance(p, Element):
+                continue
+            if in_article:
+                counts = p.name in BOXES
+            else:
+                counts = p.name not in ("body", "html") and (p.name in BLOCKS or not in_line and not inside) and not (inside and p.name in PROSE)
+            if counts and p is not main:
+                out.append((p, in_article))
+            # What is in a part that goes anyway, or beside an article, needn't be told apart.
+            if not p.dropped and (inside or main.name != "article" or p is main or p.name in BOXES | {"body", "main"}):
                 todo.append((p, inside, in_line and p.name not in BLOCKS))
     return out
 
@@ -224,56 +244,71 @@ def text_of(main: Element) -> str:
     return "\n\n".join(blocks)
 
 
+def _template_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From host, content and page to the subtrees that may be template; ``open`` are those not dropped anyway."""
+    names = ["host", "content", "subtree", "in_article", "open"]
+    types = (pa.string(), pa.int64(), pa.int64(), pa.bool_(), pa.bool_())
+    for batch in batches:
+        out = []
+        for h, content, p in zip(*(batch.column(i).to_pylist() for i in range(3))):
+            root = parse(p)
+            hash_subtrees(root)
+            found = {(e.digest, inside, not e.dropped) for e, inside in template_candidates(root, main_element(root))}
+            out += [(h, content, int.from_bytes(d, "big", signed=True), inside, open_) for d, inside, open_ in found]
+        columns = zip(*out) if out else ((),) * 5
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+
+
+def _page_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From host, content and page to the sketches of the main text's blocks."""
+    names = ["host", "content", "block", "words", "turn", "hash"]
+    types = (pa.string(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64())
+    for batch in batches:
+        out = []
+        for h, content, p in zip(*(batch.column(i).to_pylist() for i in range(3))):
+            for block, (words, sketches) in enumerate(block_sketches(text_of(main_element(parse(p))))):
+                out += [(h, content, block, words, k, s) for k, s in enumerate(sketches)]
+        columns = zip(*out) if out else ((),) * 6
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+
+
+def _different_pages(pages: DataFrame) -> DataFrame:
+    """``host, content`` of pages with text of their own; of edited copies only the first."""
+    sketches = pages.mapInArrow(_page_sketches, "host string, content long, block int, words int, turn int, hash long").distinct().checkpoint()
+    # A block belongs to the first page that has it or an edited form of it.
+    owners = sketches.groupBy("host", "turn", "hash").agg(F.min("content").alias("owner"))
+    blocks = sketches.join(owners, ["host", "turn", "hash"]).groupBy("host", "content", "block").agg(F.first("words").alias("words"), F.min(F.col("owner") == F.col("content")).alias("new"))
+    share = F.sum(F.when(F.col("new"), F.col("words")).otherwise(0)) / F.sum("words")
+    return blocks.groupBy("host", "content").agg(share.alias("share")).where(F.col("share") >= NEW_SHARE).select("host", "content").checkpoint()
+
+
 def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", page: str = "html", template_pages: int = TEMPLATE_PAGES) -> DataFrame:
     """``key``, ``url``, ``text``, ``n_chars``: the main text of each page.
 
-    A subtree outside articles is a template's if it stands on ``template_pages`` different pages
-    of one host and on ``TEMPLATE_SHARE`` of all its different pages; edited copies of a page count
-    once. Null or empty pages give an empty text; a null url counts as a host of its own. Repeated
-    rows give repeated rows.
+    A subtree is a template's if it stands on ``template_pages`` different pages of one host and on
+    ``TEMPLATE_SHARE`` of all its different pages, or ``ARTICLE_SHARE`` for a box in an article; edited copies
+    of a page count once. Null or empty pages give an empty text; a null url counts as a host of its
+    own. Repeated rows give repeated rows; an empty table gives an empty result.
     """
     checkpoint_root(pages.sparkSession)
     host = F.coalesce(F.regexp_extract(F.lower(url), r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/@]*@)?([^/:?#]+)", 1), F.lit(""))
     slim = pages.select(F.col(key), F.col(url).alias("url"), host.alias("host"), F.coalesce(F.col(page), F.lit("")).alias("html"))
     slim = slim.withColumn("content", F.xxhash64("host", "html"))
-
-    def without_article(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hosts = {h for h, p in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()) if p and not has_one_article(p)}
-            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string())], ["host"])
-
-    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for h, content, p in zip(*(batch.column(i).to_pylist() for i in range(3))):
-                root = parse(p)
-                hash_subtrees(root)
-                main = main_element(root)
-                for d in {e.digest for e in template_candidates(root, main)}:
-                    out.append((h, content, main.name != "article", None, None, None, int.from_bytes(d, "big", signed=True)))
-                for block, (words, sketches) in enumerate(block_sketches(text_of(main))):
-                    out += [(h, content, None, block, words, k, s) for k, s in enumerate(sketches)]
-            columns = zip(*out) if out else ((),) * 7
-            types = (pa.string(), pa.int64(), pa.bool_(), pa.int32(), pa.int32(), pa.int32(), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["host", "content", "open", "block", "words", "turn", "hash"])
-
-    # Only pages without an article need to know the template, so only their hosts are looked at.
-    hosts = slim.select("host", "html").mapInArrow(without_article, "host string").distinct().checkpoint()
-    found = slim.join(_small(hosts), "host", "left_semi").select("host", "content", "html")
-    found = found.mapInArrow(parts, "host string, content long, open boolean, block int, words int, turn int, hash long").distinct().checkpoint()
-
-    # A block belongs to the first page that has it or an edited form of it.
-    sketches = found.where("block is not null")
-    owners = sketches.groupBy("host", "turn", "hash").agg(F.min("content").alias("owner"))
-    blocks = sketches.join(owners, ["host", "turn", "hash"]).groupBy("host", "content", "block").agg(F.first("words").alias("words"), F.min(F.col("owner") == F.col("content")).alias("new"))
-    share = F.sum(F.when(F.col("new"), F.col("words")).otherwise(0)) / F.sum("words")
-    different = blocks.groupBy("host", "content").agg(share.alias("share")).where(F.col("share") >= NEW_SHARE).select("host", "content").checkpoint()
-
-    subtrees = found.where("block is null").select("host", "content", "open", F.col("hash").alias("subtree"))
-    counts = subtrees.join(different, ["host", "content"]).groupBy("host", "subtree").count()
-    enough = (F.col("count") >= template_pages) & (F.col("count") >= TEMPLATE_SHARE * F.col("pages"))
-    template = counts.join(different.groupBy("host").agg(F.count("*").alias("pages")), "host").where(enough).select("host", "subtree")
-    deleted = subtrees.where("open").join(template, ["host", "subtree"]).groupBy("content").agg(F.collect_set("subtree").alias("template")).checkpoint()
+    read = slim.select("host", "content", "html")
+
+    same = ["host", "subtree", "in_article"]
+    subtrees = read.mapInArrow(_template_subtrees, "host string, content long, subtree long, in_article boolean, open boolean").distinct().checkpoint()
+    recurring = subtrees.groupBy(*same).agg(F.count("*").alias("n"), F.max("open").alias("open"))
+    recurring = recurring.where((F.col("n") >= template_pages) & F.col("open")).select(*same).checkpoint()
+
+    # Whether these stand on different pages, and not only on copies of one, is a matter of their hosts alone.
+    different = _different_pages(read.join(_small(recurring.select("host").distinct().checkpoint()), "host", "left_semi"))
+    standing = subtrees.join(_small(recurring), same, "left_semi")
+    counts = standing.join(different, ["host", "content"]).groupBy(*same).count()
+    share = F.when(F.col("in_article"), ARTICLE_SHARE).otherwise(TEMPLATE_SHARE)
+    enough = (F.col("count") >= template_pages) & (F.col("count") >= share * F.col("pages"))
+    template = counts.join(different.groupBy("host").agg(F.count("*").alias("pages")), "host").where(enough).select(*same)
+    deleted = standing.join(template, same).groupBy("content").agg(F.collect_set("subtree").alias("template")).checkpoint()
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -284,8 +319,8 @@ def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", page:
                 if template:
                     hash_subtrees(root)
                     digests = {d.to_bytes(8, "big", signed=True) for d in template}
-                    for e in template_candidates(root, main):
-                        e.dropped = e.digest in digests
+                    for e, _ in template_candidates(root, main):
+                        e.dropped = e.dropped or e.digest in digests
                 out.append(text_of(main))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(out, pa.string()), pa.array(map(len, out), pa.int64())], [key, "url", "text", "n_chars"])
 
