@@ -67,15 +67,36 @@ def bucket_edges(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return np.r_[np.searchsorted(hashes, limits), len(hashes)]
 
 
+#: Keys looked at for each range; so ranges differ in size by a few tenths.
+KEYS_PER_RANGE = 50
+
+
 def range_starts(docs: DataFrame, key: str, parts: int) -> list:
-    """Keys at which up to ``parts`` ranges of about equally many rows begin; the first is the least key."""
-    low, inner = docs.agg(F.min(key), F.percentile_approx(key, [k / parts for k in range(parts)], 10_000)).first()
-    return sorted({low, *inner}) if inner else []
+    """Keys at which up to ``parts`` ranges of about equally many rows begin; the first is the least key.
+
+    Keys are numbers or texts. The ranges follow from a sample of keys, chosen by their hashes.
+    """
+    low, n = docs.agg(F.min(key), F.count(key)).first()
+    if low is None:
+        return []
+    wanted = parts * KEYS_PER_RANGE
+    keys = docs.select(F.col(key).alias("key")).where("key is not null")
+    if n > wanted:
+        keys = keys.where(F.xxhash64("key") < (wanted << 64) // n - (1 << 63))
+    found = sorted(r[0] for r in keys.collect())
+    return sorted({low, *(found[k * len(found) // parts] for k in range(parts) if found)})
 
 
 def range_of(key: str, starts: list) -> Column:
-    """The number of a row's range; rows without a key are in the last."""
+    """The number of a row's range; rows without a key are in the last.
+
+    A key is compared with the starts of groups of ranges, and then with those in its group.
+    """
     if not starts:
         return F.lit(0)
-    found = F.size(F.filter(F.array(*map(F.lit, starts)), lambda s: s <= F.col(key))) - 1
-    return F.when(F.col(key).isNull(), len(starts) - 1).otherwise(found)
+    size = max(1, round(len(starts) ** 0.5))
+    groups = [starts[k : k + size] for k in range(0, len(starts), size)]
+    upto = lambda values: F.size(F.filter(values, lambda s: s <= F.col(key)))
+    group = F.greatest(upto(F.array(*(F.lit(g[0]) for g in groups))), F.lit(1)) - 1
+    inner = F.get(F.array(*(F.array(*map(F.lit, g)) for g in groups)), group)
+    return F.when(F.col(key).isNull(), len(starts) - 1).otherwise(group * size + upto(inner) - 1)

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from badgeflow.llm.columns import REST, packed, unpacked
 from badgeflow.runtime import checkpoint_root
 
 #: Ranges of the seeded order. Only the range in which a source's target falls is sorted.
@@ -89,7 +90,7 @@ def _small(sources: DataFrame) -> DataFrame:
 
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), max_epochs: float = 3.0, seed: int = 7, key: str = "doc_id") -> DataFrame:
-    """Adds how much of each document the mix takes: size, source_size, target, taken.
+    """Adds how much of each document the mix takes: size, source_size, target, taken. Columns of these names are replaced.
 
     Sizes are words. Sources by code point, null last, have the weights in turn. All
     targets together equal all words. ``taken`` is a whole number of repetitions but
@@ -99,16 +100,15 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), max_epoch
     """
     checkpoint_root(docs.sparkSession)
     own = F.struct(word_count(F.col("text")).alias("size"), F.xxhash64(F.lit(seed), F.col(key), F.xxhash64("text")).alias("draw"))
-    sized = docs.withColumn("_own", own)
-    keyed = sized.select("source", "_own.size", "_own.draw")
-    plan = mix_plan(keyed, weights, max_epochs).checkpoint()
-    columns = [F.col("p_source"), *(F.col(c).alias(f"p_{c}") for c in plan.columns if c != "source")]
-    plan = plan.withColumnRenamed("source", "p_source").select(*columns)
-    size, draw = F.col("_own.size"), F.col("_own.draw")
-    part = F.when(draw < F.coalesce("p_cut", F.lit(-(1 << 63))), size).when(draw == F.col("p_cut"), F.round(size * F.col("p_cut_share"))).otherwise(0)
-    added = {"size": size, "source_size": F.col("p_source_size"), "target": F.col("p_target"), "taken": (size * F.col("p_whole") + part).cast("long")}
-    kept = [F.col(f"`{c}`") for c in docs.columns if c not in added]
-    return sized.join(_small(plan), F.expr("source <=> p_source")).select(*kept, *(v.alias(k) for k, v in added.items()))
+    needed = ["source", key, "text"]
+    sized = packed(docs, *needed).withColumn("own", own)
+    plan = mix_plan(sized.select("source", "own.size", "own.draw"), weights, max_epochs).checkpoint()
+    plan = plan.select(F.struct(*plan.columns).alias("plan"))
+    size, draw = F.col("own.size"), F.col("own.draw")
+    part = F.when(draw < F.coalesce("plan.cut", F.lit(-(1 << 63))), size).when(draw == F.col("plan.cut"), F.round(size * F.col("plan.cut_share"))).otherwise(0)
+    added = {"size": size, "source_size": F.col("plan.source_size"), "target": F.col("plan.target"), "taken": (size * F.col("plan.whole") + part).cast("long")}
+    kept = [(F.col(c) if c in needed else F.col(f"{REST}.`{c}`")).alias(c) for c in docs.columns if c not in added]
+    return sized.join(_small(plan), F.expr("source <=> plan.source")).select(*kept, *(v.alias(k) for k, v in added.items()))
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
@@ -116,9 +116,10 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
 
     Has the columns of ``docs``.
     """
-    taken = mix(docs, **options)
+    needed = ["source", options.get("key", "doc_id"), "text"]
+    taken = mix(packed(docs, *needed), **options)
     copies = F.ceil(F.col("taken") / F.col("size")).cast("int")
-    each = taken.where("taken > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))
-    left = F.col("taken") - (F.col("_copy") - 1) * F.col("size")
+    each = taken.where("taken > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
+    left = F.col("taken") - (F.col("copy") - 1) * F.col("size")
     cut = F.array_join(F.slice(F.split(F.trim("text"), r"[\x20\x09-\x0D]+"), 1, F.greatest(left, F.lit(1)).cast("int")), " ")
-    return each.withColumn("text", F.when(left >= F.col("size"), F.col("text")).otherwise(cut)).select(*(F.col(f"`{c}`") for c in docs.columns))
+    return unpacked(each.withColumn("text", F.when(left >= F.col("size"), F.col("text")).otherwise(cut)), docs.columns, *needed)

@@ -1,14 +1,13 @@
-"""Removal of passages that an earlier document has, by a depth-limited radix sort of suffixes.
+"""Removal of passages that an earlier document has, by hashes of suffixes to the depth of a passage.
 
-Suffixes are ordered only as deep as a passage must be long, by two passes, most
-significant first. The first pass goes by the leading bytes: of each window it looks at
-the suffix whose leading bytes hash lowest, so equal windows look at equal suffixes. A
-suffix that is alone with its leading bytes is done. The second pass takes what is left to
-full depth; groups of equal suffixes are exactly the repeated windows.
+The repeated windows are those that sorting all suffixes to that depth would leave in equal groups.
+Hashes find them without moving every suffix, in two passes. The first goes by the leading bytes: of each
+window it looks at the suffix whose leading bytes hash lowest, so equal windows look at equal suffixes. A
+suffix that is alone with its leading bytes is done. The second pass takes what is left to full depth.
 
 Documents are dealt to ranges of their keys. A range sends each prefix once, sorted, and
 gets back one bit for each, so a passage that a third of all documents share weighs no
-more in the sort than the number of ranges.
+more than the number of ranges.
 """
 
 from __future__ import annotations
