@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from badgeflow.llm.columns import packed, unpacked
 from badgeflow.llm.decontamination import find_benchmark_items
 from badgeflow.llm.jaccard_join import jaccard_classes
 from badgeflow.llm.mixing import mixed_documents
@@ -23,13 +24,14 @@ PASSAGE_BYTES = 200
 
 def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
     """The documents whose id and text are not among ``gone`` (doc_id, text_hash); ids may be null or repeated."""
-    gone = gone.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
-    return docs.join(gone, F.expr("doc_id <=> _id and xxhash64(text) = _hash"), "left_anti")
+    gone = gone.select(F.struct("doc_id", "text_hash").alias("gone")).distinct()
+    kept = packed(docs, "doc_id", "text").join(gone, F.expr("doc_id <=> gone.doc_id and xxhash64(text) = gone.text_hash"), "left_anti")
+    return unpacked(kept, docs.columns, "doc_id", "text")
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Without the documents that the quality classifier rejects."""
-    return score_quality(docs).where("keep").select(docs.columns)
+    return unpacked(score_quality(packed(docs, "text")).where("keep"), docs.columns, "text")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,22 +42,23 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     classes = jaccard_classes(docs, shingle=5, percent=80).checkpoint()
     kept = _without(docs, classes.where("not first"))
     ids = classes.where("first").agg(F.count("*"), F.countDistinct(F.struct("doc_id", "text_hash"))).first()
-    return (kept if ids[0] == ids[1] else kept.dropDuplicates(["doc_id", "text"])).select(docs.columns)
+    return kept if ids[0] == ids[1] else kept.dropDuplicates(["doc_id", "text"])
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Without passages that an earlier document has; documents of which nothing is left go."""
     left = remove_repeated(docs, depth=PASSAGE_BYTES, as_text=True).where("kept <> ''").dropDuplicates(["doc_id", "text_hash"])
-    left = left.select(F.col("doc_id").alias("_id"), "text_hash", F.col("kept").alias("_kept"))
-    slim = docs.withColumn("_hash", F.xxhash64("text")).drop("text", "n_chars")
-    joined = slim.join(left, F.expr("doc_id <=> _id and _hash = text_hash"))
-    return joined.withColumns({"text": F.col("_kept"), "n_chars": F.length("_kept").cast("long")}).select(docs.columns)
+    left = left.select(F.struct("doc_id", "text_hash", "kept").alias("left"))
+    slim = packed(docs, "doc_id", "text", "n_chars").withColumn("hash", F.xxhash64("text")).drop("text", "n_chars")
+    joined = slim.join(left, F.expr("doc_id <=> left.doc_id and hash = left.text_hash"))
+    new = joined.withColumns({"text": F.col("left.kept"), "n_chars": F.length("left.kept").cast("long")})
+    return unpacked(new, docs.columns, "doc_id", "text", "n_chars")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Without the documents that hold an item of the benchmark table, exact or edited."""
     leaks = find_benchmark_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return _without(docs, leaks).select(docs.columns)
+    return _without(docs, leaks)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
