@@ -1,4 +1,4 @@
-"""The summary and report on a small hand-checked case of three employees.
+"""The summary and report of three employees against published expected values.
 
 Each day below is one session: it starts ``firstlogintime`` seconds after local
 (UTC+05:30) midnight and lasts ``timeinoffice`` seconds.
