@@ -204,8 +204,12 @@ def summary_from_days(days: DataFrame, compat: bool = False) -> DataFrame:
     and the day, week and month rows are folded from the day rows by an
     aggregate that needs no further shuffle (the rows are already partitioned
     by employee)."""
-    rows = with_expected_arrival(per_employee(days))
-    return summary_layout(_fold_periods(rows, compat, ["expectedtimeinoffice"]), compat)
+    return summary_from_typical_days(with_expected_arrival(per_employee(days)), compat)
+
+
+def summary_from_typical_days(days: DataFrame, compat: bool = False) -> DataFrame:
+    """The summary from day rows that have the employee's ``expectedtimeinoffice`` already."""
+    return summary_layout(_fold_periods(days, compat, ["expectedtimeinoffice"]), compat)
 
 
 def time_in_office_summary(sessions: DataFrame, tz: str = cal.DEFAULT_TZ, compat: bool = False) -> DataFrame:
