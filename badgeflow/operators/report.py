@@ -366,42 +366,33 @@ def _roster_absence(attended_days: DataFrame, employees: DataFrame, periods: Dat
 
     ``attended_days`` holds distinct ``(empid, day)`` local login days. Work
     days of a (period, employee) are the weekdays of the period between
-    ``joined_on`` and ``left_on``; only pairs with at least one appear. Each
-    roster row is expanded over the size-checked, inlined window table (no
-    join); attended weekdays meet the windows' weekday calendar in a
-    broadcast join and are then matched to those spans by key.
+    ``joined_on`` and ``left_on``; only pairs with at least one appear.
+
+    The roster meets the attended days in one join by employee. On that partitioning, days
+    within employment find their windows in the broadcast weekday calendar and are counted
+    per window; the size-checked, inlined window table then adds the windows without any.
     """
     windows, table = _window_table(periods, max_periods)
     if not windows:
         return employees.sparkSession.createDataFrame(
             [], "period_id bigint, empid string, expected_days bigint, attended_days bigint, absent_days bigint, attendance_rate double"
         )
-    roster = employees.select("empid", "joined_on", "left_on").where(F.col("empid").isNotNull())
-    per_window = roster.select("empid", "joined_on", "left_on", F.inline(table))
-    lo = F.greatest(F.col("s"), F.col("joined_on"))
-    hi = F.when(F.col("left_on").isNull(), F.col("e")).otherwise(F.least(F.col("e"), F.col("left_on")))
-    spans = (
-        per_window.select("period_id", "empid", lo.alias("lo"), hi.alias("hi"))
-        .withColumn("expected_days", cal.weekday_count("lo", "hi").cast("long"))
-        .where(F.col("expected_days") > 0)
-    )
-    cal_days = broadcast_if_small(period_weekdays(periods), max_periods * 400)
-    hits = (
-        attended_days.where(cal.is_weekday("day"))
-        .join(cal_days, "day", "inner")
-        .join(spans.select("period_id", "empid", "lo", "hi"), ["period_id", "empid"], "inner")
-        .where((F.col("day") >= F.col("lo")) & (F.col("day") <= F.col("hi")))
-        .groupBy("period_id", "empid")
-        .agg(F.count(F.lit(1)).alias("attended_days"))
-    )
-    out = spans.join(hits, ["period_id", "empid"], "left").withColumn(
-        "attended_days", F.coalesce(F.col("attended_days"), F.lit(0)).cast("long")
-    )
-    return out.select(
-        "period_id",
-        "empid",
-        "expected_days",
-        "attended_days",
+    person = ["empid", "joined_on", "left_on"]
+    roster = employees.select(*person).where(F.col("empid").isNotNull())
+    employed = (F.col("day") >= F.col("joined_on")) & (F.col("left_on").isNull() | (F.col("day") <= F.col("left_on")))
+    days = roster.join(attended_days.where(cal.is_weekday("day")), "empid", "left").select(*person, F.when(employed, F.col("day")).alias("day"))
+    day_windows = period_weekdays(periods).groupBy("day").agg(F.collect_list("period_id").alias("hits"))
+    matched = days.join(broadcast_if_small(day_windows, max_periods * 400), "day", "left")
+    per_window = matched.select(*person, F.explode_outer("hits").alias("period_id")).groupBy(*person, "period_id").agg(F.count(F.lit(1)).alias("n"))
+    entry = F.when(F.col("period_id").isNotNull(), F.struct("period_id", "n"))
+    counted = per_window.groupBy(*person).agg(F.map_from_entries(F.collect_list(entry)).alias("counts"))
+    rows = counted.select(*person, "counts", F.inline(table))
+    last = F.least("e", "left_on")  # without an end of employment that of the window
+    expected = cal.weekday_count(F.greatest("s", "joined_on"), last).cast("long")
+    attended = F.coalesce(F.element_at("counts", F.col("period_id")), F.lit(0)).cast("long")
+    out = rows.select("period_id", "empid", expected.alias("expected_days"), attended.alias("attended_days"))
+    return out.where(F.col("expected_days") > 0).select(
+        "*",
         (F.col("expected_days") - F.col("attended_days")).alias("absent_days"),
         (F.col("attended_days") / F.col("expected_days")).cast("double").alias("attendance_rate"),
     )
