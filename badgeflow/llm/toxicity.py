@@ -104,10 +104,10 @@ class Chain:
         return np.array(found)
 
 
-def marginals(scores: np.ndarray, lengths: np.ndarray, moves: np.ndarray) -> np.ndarray:
-    """Chance of state 1 for each position (rows) of each sequence (columns), by forward-backward.
+def ratios(scores: np.ndarray, lengths: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The forward and the backward pass over sequences (columns), position by position (rows).
 
-    Both passes carry the ratio of state 1 to state 0, which is all that two states need.
+    Both carry the ratio of state 1 to state 0, which is all that two states need.
     """
     steps = len(scores)
     up, t = np.exp(np.clip(scores, -30, 30)), np.exp(moves)
@@ -121,8 +121,28 @@ def marginals(scores: np.ndarray, lengths: np.ndarray, moves: np.ndarray) -> np.
         r = np.minimum(up[i + 1] * backward[i + 1], 1e100)
         inner = (t[1, 0] + t[1, 1] * r) / (t[0, 0] + t[0, 1] * r)
         backward[i] = np.where(i + 1 < lengths, inner, 1.0)
+    return forward, backward
+
+
+def _inside(steps: int, lengths: np.ndarray) -> np.ndarray:
+    return np.arange(steps)[:, None] < lengths
+
+
+def marginals(scores: np.ndarray, lengths: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """Chance of state 1 for each position (rows) of each sequence (columns)."""
+    forward, backward = ratios(scores, lengths, moves)
     odds = np.minimum(forward * backward, 1e100)
-    return odds / (1 + odds) * (np.arange(steps)[:, None] < lengths)
+    return odds / (1 + odds) * _inside(len(scores), lengths)
+
+
+def expected_moves(scores: np.ndarray, lengths: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """Expected number of steps from each state (rows) to each state (columns), over all sequences."""
+    forward, backward = ratios(scores, lengths, moves)
+    before = np.minimum(forward[:-1], 1e100)
+    after = np.minimum(np.exp(np.clip(scores[1:], -30, 30)) * backward[1:], 1e100)
+    t = np.exp(moves)
+    joint = np.array([[t[0, 0] + 0 * after, t[0, 1] * after], [t[1, 0] * before, t[1, 1] * before * after]])
+    return (joint / joint.sum(axis=(0, 1)) * _inside(len(scores), lengths)[1:]).sum(axis=(2, 3))
 
 
 def fit_chain(sequences: list[tuple[list[str], list[int]]], rounds: int = 80, rate: float = 0.5, decay: float = 1e-6) -> Chain:
@@ -144,9 +164,10 @@ def fit_chain(sequences: list[tuple[list[str], list[int]]], rounds: int = 80, ra
             columns += known[w]
             cells += [i * n + k] * len(known[w])
     cells, columns = np.array(cells), np.array(columns)
-    inside = np.arange(steps)[:, None] < lengths
     speed, move_speed = np.full(BUCKETS + 1, 1e-8), np.full((2, 2), 1e-8)
-    pairs = lambda p: np.array([[((1 - p[:-1]) * (1 - p[1:]) * inside[1:]).sum(), ((1 - p[:-1]) * p[1:] * inside[1:]).sum()], [(p[:-1] * (1 - p[1:]) * inside[1:]).sum(), (p[:-1] * p[1:] * inside[1:]).sum()]])
+    told = np.zeros((2, 2))
+    for _, labels in sequences:
+        np.add.at(told, (labels[:-1], labels[1:]), 1)
     for _ in range(rounds):
         scores = np.bincount(cells, weights[columns], steps * n).reshape(steps, n)
         found = marginals(scores, lengths, moves)
@@ -154,8 +175,7 @@ def fit_chain(sequences: list[tuple[list[str], list[int]]], rounds: int = 80, ra
         slope = np.bincount(columns, error[cells], BUCKETS + 1) + decay * weights
         speed += slope**2
         weights -= rate * slope / np.sqrt(speed)
-        # Neighbours' marginals as if independent: enough for the four transition scores.
-        slope = (pairs(found) - pairs(truth)) / n + 1e-3 * moves
+        slope = (expected_moves(scores, lengths, moves) - told) / n + 1e-3 * moves
         move_speed += slope**2
         moves -= 0.1 * slope / np.sqrt(move_speed)
     return Chain(weights, moves)
