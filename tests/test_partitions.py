@@ -26,3 +26,15 @@ def test_hours_are_shuffled_as_one_row_per_session(spark, sessions):
     team = spark.createDataFrame([("1", "a")], "empid string, team string")
     for job in (intervals.hourly_occupancy(sessions), intervals.hourly_occupancy_by_team(sessions, team)):
         assert ("7" in {n for keys, n in exchanges(job) if "empid" in keys}) and "_h" not in str(exchanges(job))
+
+
+def test_overlaps_are_counted_in_two_shuffles(sessions):
+    job = intervals.overlapping_sessions(sessions)
+    assert len(exchanges(job)) == 2 and "Join" not in job._jdf.queryExecution().executedPlan().toString()
+
+
+def test_overlaps_across_days(spark):
+    day = 86_400
+    rows = [("e", 10, 3 * day), ("e", day + 5, day + 9), ("e", day + 9, 2 * day + 1), ("e", 2 * day, 2 * day + 1), ("e", 2 * day, 2 * day + 1), ("e", 3 * day, 4 * day)]
+    got = intervals.overlapping_sessions(spark.createDataFrame(rows, "empId string, loginTime long, logoutTime long")).collect()
+    assert sorted((r.loginTime, r.overlaps) for r in got) == [(10, 4), (day + 5, 1), (day + 9, 3), (2 * day, 3), (2 * day, 3)]
