@@ -49,7 +49,7 @@ def late_arrivals(days: DataFrame, grace_seconds: int = 900) -> DataFrame:
     The typical arrival is a window median over the employee's day rows, so the
     day rows are compared with it in place, without a join back.
     """
-    rows = rollups.with_expected_arrival(rollups.per_employee(days))
+    rows = rollups.with_expected_arrival(days)
     late = F.col("firstlogintime") - F.col("expectedtimeinoffice")
     return rows.where(F.col("expectedtimeinoffice").isNotNull() & (late > grace_seconds)).select(
         "empid",

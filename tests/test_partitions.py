@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from badgeflow.operators import intervals
+from badgeflow.operators import intervals, rollups, trends
 
 ROWS = 3_000_001  # for seven partitions
 
@@ -22,6 +22,19 @@ def exchanges(df):
     return re.findall(r"Exchange hashpartitioning\((.*), (\d+)\)", df._jdf.queryExecution().executedPlan().toString())
 
 
+@pytest.mark.parametrize("job", [
+    rollups.time_in_office_summary,
+    lambda s: rollups.time_in_office_summary(s, compat=True),
+    lambda s: rollups.period_rollup(rollups.day_rollup(s)),
+    lambda s: rollups.weekly_time(rollups.day_rollup(s)),
+    lambda s: rollups.weekly_time(rollups.day_rollup(s), compat=True),
+    lambda s: trends.weekly_change(rollups.day_rollup(s)),
+])
+def test_day_rows_are_dealt_by_the_number_of_sessions(sessions, job):
+    found = exchanges(job(sessions))
+    assert len(found) == 2 and {n for _, n in found} == {"7"}
+
+
 def test_hours_are_shuffled_as_one_row_per_session(spark, sessions):
     team = spark.createDataFrame([("1", "a")], "empid string, team string")
     for job in (intervals.hourly_occupancy(sessions), intervals.hourly_occupancy_by_team(sessions, team)):
