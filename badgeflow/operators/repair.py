@@ -22,19 +22,21 @@ def rebuilt_summary(stored: DataFrame) -> DataFrame:
     return summary_from_days(kept.select("empid", "day", F.col("best.timeinoffice"), (-F.col("best.early")).alias("firstlogintime")))
 
 
-def reconciled_summary(stored: DataFrame, new: DataFrame) -> DataFrame:
+def reconciled_summary(stored: DataFrame, new: DataFrame, partitions: int | None = None) -> DataFrame:
     """Keys on which a stored and a new summary differ, with both sides' values.
 
     ``status`` is ``only_new``, ``only_stored``, ``ambiguous`` (the key's stored rows differ from one another) or
     ``changed``. A value that the key's stored rows don't have in common is null. Exact repeats and the
-    typical arrival play no part. Both sides meet in one aggregate, so a key with many rows is reduced early.
+    typical arrival play no part. Both sides meet in one aggregate, in ``partitions`` if given (see
+    :func:`~badgeflow.operators.sizing.partitions_for`), so that tasks don't grow with the tables.
     """
     side = lambda rows, is_new: rows.select(*SUMMARY_KEY, "timeinoffice", "firstlogintime", F.lit(is_new).alias("is_new"))
     old = lambda value: F.when(~F.col("is_new"), value)
     # A null counts as a value of its own; the flag beside a value tells it from the rows of the other side.
     value = lambda name: F.struct(F.col(name).isNull().alias("missing"), F.col(name).alias("value"))
     columns = {"time": "timeinoffice", "first": "firstlogintime"}
-    both = side(stored, False).unionByName(side(new, True)).groupBy(*SUMMARY_KEY).agg(
+    rows = side(stored, False).unionByName(side(new, True))
+    both = (rows.repartition(partitions, *SUMMARY_KEY) if partitions else rows).groupBy(*SUMMARY_KEY).agg(
         F.count_if(~F.col("is_new")).alias("n_stored"),
         F.count_if("is_new").alias("n_new"),
         *(f(old(value(c))).alias(f"{k}_{n}") for k, c in columns.items() for n, f in (("least", F.min), ("most", F.max))),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from badgeflow.functions.calendar import DEFAULT_TZ
 from badgeflow.operators import quality, repair, report, rollups, sessions as ops
+from badgeflow.operators.sizing import partitions_for
 from badgeflow.runtime import scratch_path
 from badgeflow.sources import session_store
 from badgeflow.sources.store import TableStore
@@ -35,7 +36,8 @@ def monthly_timesheet(spark: SparkSession, root: str) -> DataFrame:
 def reconcile_summary(spark: SparkSession, root: str) -> DataFrame:
     """Keys on which the stored summary and that of all sessions differ."""
     stored = report.repair_summary_layout(read_table(spark, root, "office_summary"))
-    return repair.reconciled_summary(stored, rollups.time_in_office_summary(read_table(spark, root, "office_sessions"), DEFAULT_TZ))
+    sessions = read_table(spark, root, "office_sessions")
+    return repair.reconciled_summary(stored, rollups.time_in_office_summary(sessions, DEFAULT_TZ), partitions_for(stored, sessions))
 
 
 def session_quality_report(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from badgeflow.operators import intervals, rollups, trends
+from badgeflow.operators import intervals, repair, rollups, trends
+from badgeflow.operators.sizing import partitions_for
+from badgeflow.schemas import SUMMARY_COLUMNS, SUMMARY_KEY
 
 ROWS = 3_000_001  # for seven partitions
 
@@ -41,6 +43,16 @@ def test_hours_are_shuffled_as_one_row_per_session(spark, sessions):
         assert ("7" in {n for keys, n in exchanges(job) if "empid" in keys}) and "_h" not in str(exchanges(job))
 
 
+@pytest.fixture(scope="module")
+def summaries(spark):
+    row = [F.col("id").cast("string").alias(c) if c in SUMMARY_KEY else F.col("id").alias(c) for c in SUMMARY_COLUMNS]
+    return spark.range(ROWS).select(*row), spark.range(5).select(*row)
+
+
+def test_summaries_are_compared_in_partitions_by_their_rows(summaries):
+    assert [n for _, n in exchanges(repair.reconciled_summary(*summaries, partitions_for(*summaries)))] == ["7"]
+
+
 def test_overlaps_are_counted_in_two_shuffles(sessions):
     job = intervals.overlapping_sessions(sessions)
     assert len(exchanges(job)) == 2 and "Join" not in job._jdf.queryExecution().executedPlan().toString()
