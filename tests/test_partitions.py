@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from badgeflow.operators import intervals, repair, rollups, trends
+from badgeflow.operators import intervals, merge, repair, rollups, trends
 from badgeflow.operators.sizing import partitions_for
 from badgeflow.schemas import SUMMARY_COLUMNS, SUMMARY_KEY
 
@@ -53,6 +53,14 @@ def test_summaries_are_compared_in_partitions_by_their_rows(summaries):
     assert [n for _, n in exchanges(repair.reconciled_summary(*summaries, partitions_for(*summaries)))] == ["7"]
 
 
+def test_summaries_are_merged_in_partitions_by_their_rows(summaries):
+    assert [n for _, n in exchanges(merge.merged_summary(*summaries))] == ["7"]
+
+
+def test_new_sessions_are_folded_in_partitions_by_the_rows_of_the_summary(summaries, sessions):
+    assert "7" in {n for _, n in exchanges(merge.folded_summary(summaries[0], sessions.limit(5)))}
+
+
 def test_overlaps_are_counted_in_two_shuffles(sessions):
     job = intervals.overlapping_sessions(sessions)
     assert len(exchanges(job)) == 2 and "Join" not in job._jdf.queryExecution().executedPlan().toString()
