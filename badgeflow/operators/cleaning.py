monthly_timesheet: shuffle the pieces of sessions once instead of twice

Symptom: monthly_timesheet shuffled 425 MB for 7.0M sessions in 0.05 GB of files.
Evidence: The pieces of sessions cut at midnight moved twice: 128 MB by employee, day and start to keep the longest of those that start together, then 147 MB by employee and day. The first step merged fewer than 1 % of them.
Fix: Deal the pieces by employee and day right away. The running maximum of their ends handles equal starts too, so the step before it is gone. A busy account's day is now held with all its distinct sessions, not one per start; the window spills if they are very many.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1587 -> 1468 s, shuffle 5.22 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 1.55 GB, longest task 37 -> 31 s, peak JVM execution memory of a task 839 -> 1007 MB; at 6 GB of input CPU 7031 -> 6977 s, shuffle 32.84 -> 21.46 GB, spill 0.00 -> 0.00 GB, read 9.31 -> 9.31 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 805 -> 839 MB; with hot keys, at 1 GB of input CPU 1365 -> 1352 s, shuffle 4.93 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 1.51 GB, longest task 31 -> 27 s, peak JVM execution memory of a task 839 -> 973 MB.

@@ -66,8 +66,8 @@ def monthly_timesheet(clean: DataFrame, tz: str = cal.DEFAULT_TZ) -> DataFrame:
     """Per employee and month: days with a login, seconds present and those of them on weekends.
 
     ``clean`` holds sessions, of which empty ones and those without a real logout don't count. They are cut at
-    local midnight, and within a day a second counts once, however many sessions cover it. A day has at most
-    86,400 seconds at which a session can start, so a busy account's day stays small.
+    local midnight, and within a day a second counts once, however many sessions cover it. The pieces are shuffled
+    once, by employee and day, so a busy account is spread over its days.
     """
     counted = clean.where(F.col("logoutTime") > F.col("loginTime")).where(~without_logout())
     first, last = cal.local_day("loginTime", tz), cal.local_day(F.col("logoutTime") - 1, tz)
@@ -76,11 +76,10 @@ def monthly_timesheet(clean: DataFrame, tz: str = cal.DEFAULT_TZ) -> DataFrame:
         "empid", "day", (F.col("day") == F.col("login_day")).alias("login"),
         F.greatest("loginTime", local_midnight_epoch(F.col("day"), tz)).alias("start"),
         F.least("logoutTime", local_midnight_epoch(F.date_add("day", 1), tz)).alias("end"),
-    )
-    longest = pieces.groupBy("empid", "day", "start").agg(F.max("end").alias("end"), F.max("login").alias("login"))
+    ).repartition("empid", "day")
     earlier = Window.partitionBy("empid", "day").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     covered = F.greatest("start", F.coalesce(F.max("end").over(earlier), F.col("start")))
-    seconds = longest.withColumn("seconds", F.greatest(F.col("end") - covered, F.lit(0)))
+    seconds = pieces.withColumn("seconds", F.greatest(F.col("end") - covered, F.lit(0)))
     days = seconds.groupBy("empid", "day").agg(F.sum("seconds").alias("seconds"), F.max("login").cast("long").alias("login"))
     return days.groupBy("empid", cal.month_key("day").alias("month")).agg(
         F.sum("login").alias("days"),

@@ -88,6 +88,20 @@ def test_timesheets_equal_counting_seconds(spark):
         assert {(r.empid, r.month): [r.timeinoffice, r.weekendtime] for r in found} == expected
 
 
+def test_timesheets_with_equal_starts_and_null_fields(spark):
+    nine, ten, noon = (at(f"2017-03-30 {t}") for t in ("09:00", "10:00", "12:00"))
+    sessions = [("1", nine, noon), ("1", nine, ten), ("1", nine, ten), ("1", ten, noon), (None, nine, ten), (None, nine, noon), ("1", None, noon), ("1", nine, None)]
+    found = cleaning.monthly_timesheet(spark.createDataFrame(sessions, SESSIONS)).collect()
+    assert {tuple(r) for r in found} == {("1", "2017-03m", 1, 3 * 3600, 0), (None, "2017-03m", 1, 3 * 3600, 0)}
+    assert cleaning.monthly_timesheet(spark.createDataFrame([], SESSIONS)).count() == 0
+
+
+def test_timesheets_shuffle_the_pieces_of_sessions_once(spark):
+    sheets = cleaning.monthly_timesheet(spark.createDataFrame([("1", 1, 2)], SESSIONS))
+    # Besides, only the sums per month are shuffled.
+    assert sheets._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+
+
 def test_absence_spells(spark):
     day = dt.date
     people = roster(spark, ("1", day(2017, 3, 1), None), ("2", day(2017, 3, 8), day(2017, 3, 11)), ("3", day(2018, 1, 1), None), ("4", day(2017, 3, 11), day(2017, 3, 12)))
