@@ -57,6 +57,12 @@ def test_summaries_are_merged_in_partitions_by_their_rows(summaries):
     assert [n for _, n in exchanges(merge.merged_summary(*summaries))] == ["7"]
 
 
+def test_merged_rows_are_shuffled_once_and_lie_in_the_order_they_are_written(summaries):
+    stored, new = (rows.withColumn("month", F.substring("date", 1, 1)) for rows in summaries)
+    plan = merge.merge_by_key(stored, new, part="month")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and re.search(r"rangepartitioning\(month#\d+ ASC NULLS FIRST, .*, 7\)", plan)
+
+
 def test_new_sessions_are_folded_in_partitions_by_the_rows_of_the_summary(summaries, sessions):
     assert "7" in {n for _, n in exchanges(merge.folded_summary(summaries[0], sessions.limit(5)))}
 
