nightly_attendance_run: sum an employee's summary rows before shuffling them for the report

Symptom: nightly_attendance_run still shuffled 50 MB for 0.7M stored sessions in 0.01 GB of files.
Evidence: The report moved every row of the saved summary to its employee, though only the days of the report's period must be told apart.
Fix: Rows outside the period are summed per employee before the shuffle. The number of partitions still follows the summary's rows, now as a setting for the time of the report, because dealing out the rows first kept them from being summed. The other employee reports sum their rows in the same way.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1904 -> 1641 s, shuffle 5.82 -> 4.54 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 1.04 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 8526 -> 6667 s, shuffle 36.58 -> 28.70 GB, spill 4.75 -> 0.00 GB, read 9.82 -> 6.25 GB, longest task 24 -> 41 s, peak JVM execution memory of a task 1208 -> 1107 MB; with hot keys, at 1 GB of input CPU 1770 -> 1355 s, shuffle 5.47 -> 4.28 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 1.00 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -2,9 +2,9 @@
 
 Reports read a summary table whose ``date`` column mixes three grains told
 apart by the shape of the key. All per-employee figures come from one
-``groupBy`` with conditional aggregates over a pre-aggregate by
-``(empid, date)``, so the summary is shuffled once (map-side combined) and
-distinct-day counting needs no separate distinct aggregation.
+``groupBy`` with conditional aggregates over a pre-aggregate that keeps only the
+days of the report window apart. All other rows of an employee are combined before the
+shuffle, and distinct-day counting needs no separate distinct aggregation.
 """
 
 from __future__ import annotations
@@ -78,19 +78,6 @@ def _lit_date(day: str | dt.date) -> Column:
     return F.lit(day if isinstance(day, dt.date) else dt.date.fromisoformat(day))
 
 
-def _per_key(summary: DataFrame, day_test: Column) -> DataFrame:
-    """Pre-aggregate the (intended-layout) summary by ``(empid, date)``."""
-    return (
-        summary.withColumn("_grain", F.when(day_test, F.lit("day")).otherwise(grain_of("date")))
-        .groupBy("empid", "date", "_grain")
-        .agg(
-            F.count(F.lit(1)).alias("_rows"),
-            F.sum("timeinoffice").alias("_total"),
-            F.count("timeinoffice").alias("_counted"),
-        )
-    )
-
-
 def report_stats(
     summary: DataFrame,
     start: str | dt.date = LEGACY_PERIOD[0],
@@ -101,21 +88,28 @@ def report_stats(
     the week and month duration sums and row counts of an intended-layout summary."""
     day_test = F.col("date").rlike(DAY_SHAPE) if day_test is None else day_test
     s, e = _lit_date(start), _lit_date(end)
-    per_key = _per_key(summary, day_test)
     day = cal.parse_day("date")
     is_day = F.col("_grain") == "day"
     in_window = is_day & day.isNotNull() & (day >= s) & (day <= e) & cal.is_weekday(day)
-
-    def grain_sum(g, c):
-        return F.sum(F.when(F.col("_grain") == g, F.col(c)))
-
-    return per_key.groupBy("empid").agg(
-        F.sum(F.when(is_day, F.col("_rows")).otherwise(0)).cast("long").alias("day_rows"),
-        F.count(F.when(in_window, F.lit(1))).cast("long").alias("days_in_window"),
-        grain_sum("week", "_rows").alias("week_rows"),
-        grain_sum("month", "_rows").alias("month_rows"),
-        (grain_sum("week", "_total") / grain_sum("week", "_counted")).alias("averagetimeperweek"),
-        (grain_sum("month", "_total") / grain_sum("month", "_counted")).alias("averagetimepermonth"),
+    # Only days in the window must be told apart; an employee's other rows are summed before they are shuffled.
+    by_day = (
+        summary.withColumn("_grain", F.when(day_test, F.lit("day")).otherwise(grain_of("date")))
+        .groupBy("empid", F.when(in_window, F.col("date")).alias("_window_day"))
+        .agg(
+            F.count(F.when(is_day, 1)).alias("_days"),
+            *[F.sum(F.when(F.col("_grain") == g, 1)).alias(f"_{g}_rows") for g in ("week", "month")],
+            *[F.sum(F.when(F.col("_grain") == g, F.col("timeinoffice"))).alias(f"_{g}_total") for g in ("week", "month")],
+            *[F.sum(F.when((F.col("_grain") == g) & F.col("timeinoffice").isNotNull(), 1)).alias(f"_{g}_counted") for g in ("week", "month")],
+        )
+    )
+    mean = lambda g: F.sum(f"_{g}_total") / F.sum(f"_{g}_counted")
+    return by_day.groupBy("empid").agg(
+        F.sum("_days").alias("day_rows"),
+        F.count("_window_day").alias("days_in_window"),
+        F.sum("_week_rows").alias("week_rows"),
+        F.sum("_month_rows").alias("month_rows"),
+        mean("week").alias("averagetimeperweek"),
+        mean("month").alias("averagetimepermonth"),
     )
 
 

@@ -9,7 +9,10 @@ measured size allows).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -34,3 +37,18 @@ def broadcast_if_small(df: DataFrame, max_rows: int, required: bool = False) ->
 def partitions_for(*tables: DataFrame, each: int = 500_000) -> int:
     """Partitions of about ``each`` rows of all ``tables``, and at least one per core, so that tasks don't grow with them."""
     return max(tables[0].sparkSession.sparkContext.defaultParallelism, -(-sum(t.count() for t in tables) // each))
+
+
+@contextmanager
+def shuffled_to(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """What is run within it shuffles for joins and aggregates to at least so many partitions.
+
+    Unlike after a ``repartition``, aggregates still combine rows before they are shuffled.
+    """
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, max(int(before), partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

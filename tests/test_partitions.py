@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from badgeflow.operators import intervals, merge, repair, rollups, trends
-from badgeflow.operators.sizing import partitions_for
+from badgeflow.operators.sizing import partitions_for, shuffled_to
 from badgeflow.schemas import SUMMARY_COLUMNS, SUMMARY_KEY
 
 ROWS = 3_000_001  # for seven partitions
@@ -77,3 +77,15 @@ def test_overlaps_across_days(spark):
     rows = [("e", 10, 3 * day), ("e", day + 5, day + 9), ("e", day + 9, 2 * day + 1), ("e", 2 * day, 2 * day + 1), ("e", 2 * day, 2 * day + 1), ("e", 3 * day, 4 * day)]
     got = intervals.overlapping_sessions(spark.createDataFrame(rows, "empId string, loginTime long, logoutTime long")).collect()
     assert sorted((r.loginTime, r.overlaps) for r in got) == [(10, 4), (day + 5, 1), (day + 9, 3), (2 * day, 3), (2 * day, 3)]
+
+
+def test_aggregates_can_be_shuffled_to_more_partitions(spark):
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    total = lambda: spark.range(9).groupBy(F.col("id") % 3).count()
+    with shuffled_to(spark, int(before) + 3):
+        assert exchanges(total())[0][1] == str(int(before) + 3)
+    with shuffled_to(spark, 1), pytest.raises(ValueError):
+        assert exchanges(total())[0][1] == before
+        raise ValueError
+    assert spark.conf.get(name) == before

@@ -6,7 +6,9 @@ import re
 
 import pytest
 
+from badgeflow.operators import report as operators
 from badgeflow.plans import report, summary, trends
+from badgeflow.schemas import SUMMARY
 
 
 def physical(df):
@@ -44,3 +46,16 @@ def test_stored_summary_report_shuffles_once_per_level(spark, tables_root):
     plan = physical(report.employee_report(spark, tables_root))
     assert plan.count("office_summary.parquet") == 1
     assert plan.count("Exchange") == 2
+
+
+def test_reports_tell_only_the_days_of_their_window_apart(spark):
+    stored = [
+        ("1", "2016-11-01", 5, 0, 0), ("1", "2016-11-01", 6, 0, 0), ("1", "2016-11-02", None, 0, 0), ("1", "2016-11-05", 1, 0, 0), ("1", "2017-01-02", 1, 0, 0),
+        ("1", "2016-11m 45w", 10, 0, 0), ("1", "2016-11m 45w", 20, 0, 0), ("1", "2016-11m 46w", None, 0, 0), ("1", "2016-11m", 7, 0, 0), ("1", None, 99, 0, 0), ("1", "?", 99, 0, 0),
+        (None, "2016-11-03", 5, 0, 0), (None, "2016-11m 45w", None, 0, 0), (None, "2016-11m", 4, 0, 0), ("2", "2016-11-03", 5, 0, 0), ("3", "2016-11m", 5, 0, 0),
+    ]
+    stats = operators.report_stats(spark.createDataFrame(stored, SUMMARY), "2016-11-01", "2016-11-05")
+    assert sorted(map(tuple, stats.collect()), key=str) == [
+        ("1", 5, 2, 3, 1, 15.0, 7.0), ("2", 1, 1, None, None, None, None), ("3", 0, 0, None, 1, None, 5.0), (None, 1, 1, 1, 1, None, 4.0),
+    ]
+    assert not re.search(r"hashpartitioning\(empid#\d+, date#", physical(stats))
